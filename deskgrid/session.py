@@ -41,3 +41,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_folder(spark)}/deskgrid/rdd-checkpoints")
+
+
+def ship_by_value(module) -> None:
+    """Send the functions of ``module`` to Python workers by value.
+
+    Grouped pandas functions are pickled with their code, so executors need
+    only pandas and PySpark installed, not this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
