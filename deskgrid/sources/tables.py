@@ -34,9 +34,12 @@ class Tables:
     system_logs: DataFrame
     unlock_requests: DataFrame
     access_permissions: DataFrame
+    # booking_approvals with approval_status exactly as stored (legacy names kept),
+    # for the views that show statuses as stored.
+    stored_approvals: DataFrame | None = None
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name in SCHEMAS]
 
     def with_tables(self, **changed: DataFrame) -> "Tables":
         """A copy with some tables replaced, as a write job returns them."""
@@ -73,7 +76,19 @@ def conform(name: str, df: DataFrame) -> DataFrame:
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """All twelve conformed tables from a folder of ``<name>.parquet`` files."""
     use_utc(spark)
-    return Tables(**{name: conform(name, read_table(spark, folder, name)) for name in TABLE_NAMES})
+    conformed = {name: conform(name, read_table(spark, folder, name)) for name in TABLE_NAMES}
+    stored_approvals = conform_text_only("booking_approvals", read_table(spark, folder, "booking_approvals"))
+    return Tables(**conformed, stored_approvals=stored_approvals)
+
+
+def conform_text_only(name: str, df: DataFrame) -> DataFrame:
+    """Empty strings to NULL, with status values left exactly as stored."""
+    return df.select(
+        *[
+            (F.nullif(F.col(f.name), F.lit("")) if isinstance(f.dataType, StringType) else F.col(f.name).cast(f.dataType)).alias(f.name)
+            for f in SCHEMAS[name].fields
+        ]
+    )
 
 
 def row_counts(tables: Tables) -> DataFrame:
