@@ -19,9 +19,11 @@ enabled room whose intervals chain together. Those requests are split into
 Coverage comes from a running sum of +1/-1 events aggregated per distinct
 (room, time), so the window runs over distinct times, not over requests,
 and a busy room costs no more than a quiet one with the same calendar. An
-island of one request is decided directly in Spark; larger islands go to
-``applyInPandas``, one island per group, where a sweep in ``request_id``
-order keeps the accepted intervals of the island in sorted arrays.
+island of one request is decided directly in Spark. Larger islands are
+hashed into a bounded number of groups for ``applyInPandas``; each call
+sweeps its islands one by one in ``request_id`` order, keeping the accepted
+intervals of the island in sorted arrays. Islands never overlap in time, so
+they are independent, and an island is never split across groups.
 """
 
 from __future__ import annotations
@@ -86,9 +88,14 @@ def sweep(
     return out
 
 
-def _sweep_island(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = list(zip(pdf["request_id"].tolist(), pdf["s"].tolist(), pdf["e"].tolist(), pdf["known"].tolist()))
-    decided = sweep(rows)
+def _sweep_islands(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sweep every island in one group of islands independently."""
+    decided: list[tuple[int, str]] = []
+    for _, island in pdf.groupby(["room_id", "island"], sort=False):
+        rows = list(
+            zip(island["request_id"].tolist(), island["s"].tolist(), island["e"].tolist(), island["known"].tolist())
+        )
+        decided.extend(sweep(rows))
     return pd.DataFrame(decided, columns=["request_id", "decision"])
 
 
@@ -147,12 +154,20 @@ def islands(participants: DataFrame) -> DataFrame:
     return participants.join(numbered, ["room_id", "s"])
 
 
-def decide(requests: DataFrame, rooms: DataFrame, employees: DataFrame, blocked: DataFrame | None = None) -> DataFrame:
+def decide(
+    requests: DataFrame,
+    rooms: DataFrame,
+    employees: DataFrame,
+    blocked: DataFrame | None = None,
+    groups: int | None = None,
+) -> DataFrame:
     """``(request_id, outcome, booking_status, approval_status)`` for every request.
 
     ``requests`` has ``request_id, employee_id, room_id, start_time,
     end_time, clock``. ``blocked``, when given, is a DataFrame of request ids
     that already overlap stored Approved bookings and so fail check 4 first.
+    ``groups`` bounds the number of pandas groups for contested islands
+    (default: the session's shuffle partitions).
     """
     c = classify(requests, rooms, employees)
     if blocked is not None:
@@ -172,11 +187,13 @@ def decide(requests: DataFrame, rooms: DataFrame, employees: DataFrame, blocked:
     single = placed.where(F.col("_size") == 1).select(
         "request_id", F.when(F.col("known"), F.lit(ACCEPT)).otherwise(F.lit(FAILED)).alias("decision")
     )
+    groups = int(groups or requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     swept = (
         placed.where(F.col("_size") > 1)
         .select("room_id", "island", "request_id", "s", "e", "known")
-        .groupBy("room_id", "island")
-        .applyInPandas(_sweep_island, DECISION_SCHEMA)
+        .withColumn("_group", F.pmod(F.xxhash64("room_id", "island"), F.lit(groups)))
+        .groupBy("_group")
+        .applyInPandas(_sweep_islands, DECISION_SCHEMA)
     )
     decisions = single.unionByName(swept)
     rest = open_.where(F.col("kind") != "sweep").select(
