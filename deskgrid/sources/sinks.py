@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, StructField, StructType
+
 from deskgrid.session import fresh_folder
-from deskgrid.sources.schemas import PRIMARY_KEYS
+from deskgrid.sources.schemas import PRIMARY_KEYS, SCHEMAS
 from deskgrid.sources.tables import Tables
 
 # Fact tables and the day column each is partitioned by: (partition column, source time column).
@@ -51,8 +53,20 @@ def publish(
     return folder
 
 
+def published_schema(name: str) -> StructType:
+    """Schema of a published stored table, day partition column included."""
+    schema = StructType(list(SCHEMAS[name].fields))
+    if name in DAY_PARTITIONS:
+        schema = schema.add(StructField(DAY_PARTITIONS[name][0], DateType(), True))
+    return schema
+
+
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+    """A published table; stored tables are read with their fixed schema (empty ones too)."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(published_schema(name))
+    return reader.parquet(f"{folder.rstrip('/')}/{name}")
 
 
 def write_tables(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:
