@@ -63,3 +63,44 @@ LOG_FIELDS_REQUIRED = "Action and userId are required"
 
 # Lock-out policy: reason text of automatic locks, filled with the count.
 AUTO_LOCK_REASON = "Automatically locked due to %d unused bookings in 30 days"
+
+# Outcome messages of cancellations, in the order the checks run.
+CANCEL_REASON_REQUIRED = "Cancellation reason is required"
+BOOKING_NOT_FOUND = "Booking not found"
+CANNOT_CANCEL = "Cannot cancel booking in current status"
+CANCEL_UNAUTHORIZED = "Unauthorized to cancel this booking"
+BOOKING_CANCELLED = "Booking cancelled successfully"
+
+# Outcome messages of approval decisions, in the order the checks run.
+APPROVE_UNAUTHORIZED = "Unauthorized to approve bookings"
+DECISION_REQUIRED = "Approval decision and reason are required"
+ONLY_PENDING = "Can only approve pending bookings"
+BOOKING_APPROVED = "Booking approved successfully"
+BOOKING_REJECTED = "Booking rejected successfully"
+
+# Outcome messages of master-data changes.
+ROOM_CREATED = "Room created successfully"
+ROOM_CREATE_FAILED = "Failed to create room"
+ROOM_UPDATED = "Room updated successfully"
+ROOM_UPDATE_FAILED = "Failed to update room"
+EMPLOYEE_FIELDS_REQUIRED = "Email and name are required"
+EMAIL_OR_USERNAME_TAKEN = "Email or username already exists"
+EMPLOYEE_CREATE_FAILED = "Failed to create employee"
+EMPLOYEE_CREATED = "Employee created successfully"
+EMPLOYEE_NOT_FOUND = "Employee not found"
+EMPLOYEE_UPDATE_FAILED = "Failed to update employee"
+EMPLOYEE_UPDATED = "Employee updated successfully"
+DEPARTMENT_NAME_REQUIRED = "Department name is required"
+DEPARTMENT_NAME_TAKEN = "Department name already exists"
+DEPARTMENT_NOT_FOUND = "Department not found"
+DEPARTMENT_CREATED = "Department created successfully"
+DEPARTMENT_UPDATED = "Department updated successfully"
+POSITION_NAME_TAKEN = "Position name already exists"
+POSITION_NOT_FOUND = "Position not found"
+POSITION_CREATED = "Position created successfully"
+POSITION_UPDATED = "Position updated successfully"
+POSITION_SAVE_FAILED = "Failed to create position"
+INVALID_PERMISSIONS = "Invalid permissions format"
+PERMISSIONS_UPDATED = "Permissions updated successfully"
+PERMISSIONS_UPDATE_FAILED = "Failed to update permissions"
+ACTION_LOGGED = "Action logged successfully"
