@@ -46,7 +46,10 @@ def publish(
         writer_df = df
         if partition_days and name in DAY_PARTITIONS:
             part, source = DAY_PARTITIONS[name]
-            writer_df = df.withColumn(part, F.to_date(source))
+            # Range-partition on (day, key) so each task holds a few whole or
+            # partial days: few files per day, and a hot day is still split.
+            key = [F.col(k) for k in PRIMARY_KEYS[name]]
+            writer_df = df.withColumn(part, F.to_date(source)).repartitionByRange(F.col(part), *key)
             writer_df.write.mode("errorifexists").partitionBy(part).parquet(f"{folder}/{name}")
         else:
             writer_df.write.mode("errorifexists").parquet(f"{folder}/{name}")
