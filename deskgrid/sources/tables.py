@@ -46,13 +46,27 @@ class Tables:
         return replace(self, **changed)
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    return f"{folder.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored table read with its fixed schema, not yet conformed."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One stored table read with its fixed schema, not yet conformed.
+
+    ``fmt`` is any file source Spark reads with a schema (parquet, orc, json,
+    csv with a header); files are expected at ``<folder>/<name>.<fmt>``.
+    """
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.format(fmt).load(table_path(folder, name, fmt))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str]) -> DataFrame:
+    """One stored table read over JDBC, cast to its fixed schema (partition options go in ``properties``)."""
+    raw = spark.read.jdbc(url, name, properties=properties)
+    lower = {c.lower(): c for c in raw.columns}
+    return raw.select(*[F.col(lower[f.name]).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
 def conform(name: str, df: DataFrame) -> DataFrame:
@@ -73,12 +87,17 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*columns)
 
 
-def load_tables(spark: SparkSession, folder: str) -> Tables:
-    """All twelve conformed tables from a folder of ``<name>.parquet`` files."""
+def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Tables:
+    """All twelve conformed tables from a folder of ``<name>.<fmt>`` files."""
+    use_utc(spark)
+    return tables_from(spark, {name: read_table(spark, folder, name, fmt) for name in TABLE_NAMES})
+
+
+def tables_from(spark: SparkSession, raw: dict[str, DataFrame]) -> Tables:
+    """Conformed tables from already-read stored tables (files, JDBC or anything else)."""
     use_utc(spark)
-    conformed = {name: conform(name, read_table(spark, folder, name)) for name in TABLE_NAMES}
-    stored_approvals = conform_text_only("booking_approvals", read_table(spark, folder, "booking_approvals"))
-    return Tables(**conformed, stored_approvals=stored_approvals)
+    conformed = {name: conform(name, raw[name]) for name in TABLE_NAMES}
+    return Tables(**conformed, stored_approvals=conform_text_only("booking_approvals", raw["booking_approvals"]))
 
 
 def conform_text_only(name: str, df: DataFrame) -> DataFrame:

@@ -91,3 +91,15 @@ def test_log_stream_drops_repeats_across_batches_and_restarts_cleanly(spark):
     assert str(kept[4]["log_date"]) == "2023-12-30" and kept[5]["log_date"] is None
     held = {r["log_id"]: r["outcome"] for r in rows(spark.read.parquet(f"{work}/quarantine"))}
     assert held == {2: "Action and userId are required", 3: "Action and userId are required"}
+
+
+def test_tables_load_from_other_file_formats(spark, sf0001):
+    from deskgrid.sources.tables import TABLE_NAMES, load_tables, read_table
+
+    folder = tempfile.mkdtemp(prefix="formats-", dir="/tmp")
+    for name in TABLE_NAMES:
+        read_table(spark, sf0001, name).write.json(os.path.join(folder, f"{name}.json"))
+    from_json = load_tables(spark, folder, fmt="json")
+    from_parquet = load_tables(spark, sf0001)
+    assert from_json.bookings.count() == from_parquet.bookings.count()
+    assert from_json.bookings.exceptAll(from_parquet.bookings).count() == 0
