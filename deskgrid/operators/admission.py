@@ -136,11 +136,11 @@ def islands(participants: DataFrame) -> DataFrame:
 
     ``participants`` has ``room_id, s, e`` (microseconds, ``s < e``).
     """
+    bounds = F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("e").alias("t"), F.lit(-1).alias("d"))))
     events = (
-        participants.select("room_id", F.col("s").alias("t"), F.lit(1).alias("d"))
-        .unionByName(participants.select("room_id", F.col("e").alias("t"), F.lit(-1).alias("d")))
-        .groupBy("room_id", "t")
-        .agg(F.sum("d").alias("d"))
+        participants.select("room_id", bounds.alias("ev"))
+        .groupBy("room_id", F.col("ev.t").alias("t"))
+        .agg(F.sum("ev.d").alias("d"))
     )
     by_time = Window.partitionBy("room_id").orderBy("t")
     cover = events.withColumn("cover", F.sum("d").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
@@ -177,13 +177,12 @@ def decide(
     c = c.withColumn(
         "static", F.when(F.col("static").isNull() & F.coalesce("_blocked", F.lit(False)), F.lit(SLOT_TAKEN)).otherwise(F.col("static"))
     )
-    open_ = c.where(F.col("static").isNull())
-    participants = open_.where(F.col("kind") == "sweep").select(
+    participants = c.where(F.col("static").isNull() & (F.col("kind") == "sweep")).select(
         "request_id", "room_id", F.unix_micros("start_time").alias("s"), F.unix_micros("end_time").alias("e"), "known"
     )
-    placed = islands(participants)
-    sizes = placed.groupBy("room_id", "island").agg(F.count(F.lit(1)).alias("_size"))
-    placed = placed.join(sizes, ["room_id", "island"])
+    placed = islands(participants).withColumn(
+        "_size", F.count(F.lit(1)).over(Window.partitionBy("room_id", "island"))
+    )
     single = placed.where(F.col("_size") == 1).select(
         "request_id", F.when(F.col("known"), F.lit(ACCEPT)).otherwise(F.lit(FAILED)).alias("decision")
     )
@@ -196,25 +195,17 @@ def decide(
         .applyInPandas(_sweep_islands, DECISION_SCHEMA)
     )
     decisions = single.unionByName(swept)
-    rest = open_.where(F.col("kind") != "sweep").select(
+    out = c.select("request_id", "static", "kind", "known").join(decisions, "request_id", "left").select(
         "request_id",
-        F.when(F.col("kind") == "unknown_room", F.lit(ROOM_NOT_FOUND))
+        F.when(F.col("static").isNotNull(), F.col("static"))
+        .when(F.col("kind") == "unknown_room", F.lit(ROOM_NOT_FOUND))
         .when(F.col("kind") == "disabled", F.lit(ROOM_UNAVAILABLE))
+        .when(F.col("decision") == TAKEN, F.lit(SLOT_TAKEN))
         .when(~F.col("known"), F.lit(BOOKING_FAILED))
         .otherwise(F.lit(BOOKING_CREATED))
         .alias("outcome"),
-        F.col("kind"),
-    )
-    swept_out = decisions.select(
-        "request_id",
-        F.when(F.col("decision") == ACCEPT, F.lit(BOOKING_CREATED))
-        .when(F.col("decision") == TAKEN, F.lit(SLOT_TAKEN))
-        .otherwise(F.lit(BOOKING_FAILED))
-        .alias("outcome"),
-        F.lit("sweep").alias("kind"),
+        F.when(F.col("static").isNull(), F.col("kind")).alias("kind"),
     )
-    failed_static = c.where(F.col("static").isNotNull()).select("request_id", F.col("static").alias("outcome"), "kind")
-    out = failed_static.unionByName(rest).unionByName(swept_out)
     created = F.col("outcome") == BOOKING_CREATED
     return out.select(
         "request_id",
