@@ -100,3 +100,23 @@ def test_sweep_keeps_state_between_calls():
     assert sweep([(1, 0, 10, True)], starts, ends) == [(1, "accept")]
     assert sweep([(2, 5, 15, True), (3, 10, 20, True)], starts, ends) == [(2, "taken"), (3, "accept")]
     assert (starts, ends) == ([0, 10], [10, 20])
+
+
+def test_admitted_tables_add_no_audit_violation(spark):
+    from deskgrid.plans.admissions import admit_bookings, admitted_tables
+    from deskgrid.plans.quality import audit_constraints
+
+    reqs = []
+    for i in range(40):
+        s = BASE + dt.timedelta(minutes=30 * (i % 7))
+        reqs.append({"request_id": i + 1, "room_id": [1, 2, 4][i % 3], "start_time": s, "end_time": s + dt.timedelta(minutes=60),
+                     "employee_id": 1 + i % 2, "clock": None})
+    tb = tables(spark, rooms=ROOMS, employees=EMPLOYEES)
+    requests = request_frame(spark, reqs)
+    decided = admit_bookings(requests, tb)
+    new_bookings, new_approvals = admitted_tables(decided, requests, 1, "key")
+    after = tb.with_tables(bookings=new_bookings, booking_approvals=new_approvals)
+    assert audit_constraints(after).count() == 0
+    assert new_approvals.count() == decided.where("approval_status = 'Waiting for Approval'").count() > 0
+    secrets = [r["secret_number"] for r in new_bookings.collect()]
+    assert all(len(x) == 8 and x == x.upper() for x in secrets) and len(set(secrets)) == len(secrets)
