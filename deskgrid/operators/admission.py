@@ -66,10 +66,13 @@ def sweep(
 ) -> list[tuple[int, str]]:
     """Decide rows ``(request_id, start, end, employee_known)`` in id order.
 
-    ``starts``/``ends`` hold the already accepted, pairwise disjoint intervals
-    sorted by start (so ends are sorted too); they are updated in place. A
-    row is taken when the accepted interval with the greatest start before
-    its end also ends after its start.
+    ``starts``/``ends`` hold the accepted time as disjoint segments sorted by
+    start (so ends are sorted too); they are updated in place. A row is taken
+    when the segment with the greatest start before its end also ends after
+    its start. Accepted intervals that touch a segment are merged into it: a
+    half-open request overlaps a union of intervals exactly when it overlaps
+    one of them, so merging keeps every decision and shrinks the state of a
+    room booked back to back.
     """
     starts = [] if starts is None else starts
     ends = [] if ends is None else ends
@@ -84,6 +87,12 @@ def sweep(
             j = bisect_right(starts, s)
             starts.insert(j, s)
             ends.insert(j, e)
+            if j + 1 < len(starts) and starts[j + 1] == ends[j]:
+                ends[j] = ends.pop(j + 1)
+                starts.pop(j + 1)
+            if j > 0 and ends[j - 1] == starts[j]:
+                ends[j - 1] = ends.pop(j)
+                starts.pop(j)
             out.append((request_id, ACCEPT))
     return out
 

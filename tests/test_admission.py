@@ -95,11 +95,32 @@ def test_chain_accepts_first_and_third(spark):
     assert [got[11], got[12], got[13]] == [V.BOOKING_CREATED] * 3
 
 
-def test_sweep_keeps_state_between_calls():
+def test_sweep_keeps_state_between_calls_and_merges_touching_time():
     starts, ends = [], []
     assert sweep([(1, 0, 10, True)], starts, ends) == [(1, "accept")]
     assert sweep([(2, 5, 15, True), (3, 10, 20, True)], starts, ends) == [(2, "taken"), (3, "accept")]
-    assert (starts, ends) == ([0, 10], [10, 20])
+    assert (starts, ends) == ([0], [20])
+    assert sweep([(4, 30, 40, True), (5, 20, 30, True), (6, 19, 21, True), (7, 40, 41, False)], starts, ends) == [
+        (4, "accept"), (5, "accept"), (6, "taken"), (7, "failed")]
+    assert (starts, ends) == ([0], [40])
+
+
+def test_sweep_equals_a_list_scan_on_random_rows():
+    import random
+
+    rnd = random.Random(7)
+    for _ in range(200):
+        rows_ = [(i, a, a + rnd.randint(1, 6), rnd.random() < 0.9) for i, a in enumerate(rnd.choices(range(30), k=25))]
+        accepted, want = [], []
+        for rid, s, e, known in rows_:
+            if any(a < e and b > s for a, b in accepted):
+                want.append((rid, "taken"))
+            elif not known:
+                want.append((rid, "failed"))
+            else:
+                accepted.append((s, e))
+                want.append((rid, "accept"))
+        assert sweep(rows_) == want
 
 
 def test_admitted_tables_add_no_audit_violation(spark):
