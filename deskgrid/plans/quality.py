@@ -88,20 +88,27 @@ def audit_constraints(tables: Tables) -> DataFrame:
                 .where(F.col("_n") > 1).select(col)
             )
             found.append(_violations(t[table].join(taken, col, "left_semi"), table, f"unique:{col}"))
-    for table, rules in CHECKS.items():
-        for col, allowed in rules:
-            bad = t[table].where(F.col(col).isNotNull() & ~F.col(col).isin(*allowed))
-            found.append(_violations(bad, table, f"check:{col}"))
+    for table in sorted(set(CHECKS) | set(LENGTHS)):
+        found.append(_row_rules(t[table], table))
     for child, col, parent, pkey in FOREIGN_KEYS:
         parents = t[parent].select(F.col(pkey).alias(col))
         orphans = t[child].where(F.col(col).isNotNull()).join(parents, col, "left_anti")
         found.append(_violations(orphans, child, f"fk:{col}"))
-    for table, limits in LENGTHS.items():
-        for col, limit in limits.items():
-            long_rows = t[table].where(F.char_length(col) > F.lit(limit))
-            found.append(_violations(long_rows, table, f"length:{col}"))
     return reduce(DataFrame.unionByName, found).distinct()
 
 
+def _row_rules(df: DataFrame, table: str) -> DataFrame:
+    """Check and length rules of one table in a single pass over it."""
+    named: list[Column] = []
+    for col, allowed in CHECKS.get(table, []):
+        named.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*allowed), F.lit(f"check:{col}")))
+    for col, limit in LENGTHS.get(table, {}).items():
+        named.append(F.when(F.char_length(col) > F.lit(limit), F.lit(f"length:{col}")))
+    broken = F.filter(F.array(*named), lambda rule: rule.isNotNull())
+    return df.select(
+        F.lit(table).alias("table_name"), F.explode(broken).alias("rule"), key_text(table).alias("key")
+    )
+
+
 def audit_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
     return audit_constraints(load_tables(spark, folder))
