@@ -131,8 +131,8 @@ def onboard_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataF
     r = _first_claim(r, tables.employees, "email", complete).withColumnRenamed("_taken", "_email_taken")
     no_users = r.sparkSession.createDataFrame([], "username string")
     r = _first_claim(r, no_users, "username", complete).withColumnRenamed("_taken", "_user_taken")
-    r = r.join(F.broadcast(tables.departments.select("department_id", F.lit(True).alias("_dept"))), "department_id", "left")
-    r = r.join(F.broadcast(tables.positions.select("position_id", F.lit(True).alias("_pos"))), "position_id", "left")
+    r = r.join(tables.departments.select("department_id", F.lit(True).alias("_dept")), "department_id", "left")
+    r = r.join(tables.positions.select("position_id", F.lit(True).alias("_pos")), "position_id", "left")
     judged = r.withColumn(
         "outcome",
         F.when(~complete, F.lit(V.EMPLOYEE_FIELDS_REQUIRED))
