@@ -60,11 +60,11 @@ def create_rooms(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFrame,
     """
     clock = F.lit(as_utc(as_of))
     missing = _text("room_name").isNull() | F.col("building_id").isNull() | F.col("floor_number").isNull() | F.col("capacity").isNull()
-    judged = requests.withColumn(
+    checked = requests.withColumn(
         "outcome",
         F.when(missing, F.lit(V.MISSING_FIELDS)).when(_has_repeat("amenities"), F.lit(V.ROOM_CREATE_FAILED)).otherwise(F.lit(V.ROOM_CREATED)),
     )
-    ok = judged.where(F.col("outcome") == V.ROOM_CREATED).select(
+    ok = checked.where(F.col("outcome") == V.ROOM_CREATED).select(
         "request_id", "room_name", "building_id", "floor_number", "capacity", "is_disabled", "room_type", "amenities"
     )
     numbered = dense_ids(ok, [F.col("request_id")], start=next_id(tables.rooms, "room_id"), name="room_id")
@@ -74,7 +74,7 @@ def create_rooms(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFrame,
         clock.alias("created_at"), clock.alias("updated_at"),
     )
     new_amenities = numbered.select("room_id", F.explode(F.coalesce("amenities", F.array().cast("array<string>"))).alias("amenity_name"))
-    outcomes = judged.join(numbered.select("request_id", "room_id"), "request_id", "left").select("request_id", "room_id", "outcome")
+    outcomes = checked.join(numbered.select("request_id", "room_id"), "request_id", "left").select("request_id", "room_id", "outcome")
     return outcomes, tables.with_tables(
         rooms=append_rows(tables.rooms, new_rooms), room_amenities=append_rows(tables.room_amenities, new_amenities)
     )
@@ -90,14 +90,14 @@ def update_rooms(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFrame,
     clock = F.lit(as_utc(as_of))
     missing = _text("room_name").isNull() | F.col("building_id").isNull() | F.col("floor_number").isNull() | F.col("capacity").isNull()
     known = tables.rooms.select("room_id", F.lit(True).alias("_known"))
-    judged = requests.join(known, "room_id", "left").withColumn(
+    checked = requests.join(known, "room_id", "left").withColumn(
         "outcome",
         F.when(missing, F.lit(V.MISSING_FIELDS))
         .when(F.col("_known").isNull(), F.lit(V.ROOM_NOT_FOUND))
         .when(_has_repeat("amenities"), F.lit(V.ROOM_UPDATE_FAILED))
         .otherwise(F.lit(V.ROOM_UPDATED)),
     )
-    ok = judged.where(F.col("outcome") == V.ROOM_UPDATED).withColumn(
+    ok = checked.where(F.col("outcome") == V.ROOM_UPDATED).withColumn(
         "is_disabled", F.coalesce(F.col("is_disabled"), F.lit(0)).cast("int")
     )
     attrs = ["room_name", "building_id", "floor_number", "capacity", "is_disabled"]
@@ -105,7 +105,7 @@ def update_rooms(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFrame,
     lists = latest_change(ok.where(F.col("amenities").isNotNull()), ["room_id"], ["amenities"], order="request_id")
     kept = tables.room_amenities.join(lists.select("room_id"), "room_id", "left_anti")
     replaced = lists.select("room_id", F.explode("_new_amenities").alias("amenity_name"))
-    return judged.select("request_id", "room_id", "outcome"), tables.with_tables(
+    return checked.select("request_id", "room_id", "outcome"), tables.with_tables(
         rooms=rooms, room_amenities=kept.unionByName(replaced)
     )
 
@@ -133,14 +133,14 @@ def onboard_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataF
     r = _first_claim(r, no_users, "username", complete).withColumnRenamed("_taken", "_user_taken")
     r = r.join(tables.departments.select("department_id", F.lit(True).alias("_dept")), "department_id", "left")
     r = r.join(tables.positions.select("position_id", F.lit(True).alias("_pos")), "position_id", "left")
-    judged = r.withColumn(
+    checked = r.withColumn(
         "outcome",
         F.when(~complete, F.lit(V.EMPLOYEE_FIELDS_REQUIRED))
         .when(F.col("_email_taken") | F.col("_user_taken"), F.lit(V.EMAIL_OR_USERNAME_TAKEN))
         .when(F.col("_dept").isNull() | F.col("_pos").isNull(), F.lit(V.EMPLOYEE_CREATE_FAILED))
         .otherwise(F.lit(V.EMPLOYEE_CREATED)),
     )
-    ok = judged.where(F.col("outcome") == V.EMPLOYEE_CREATED).select(
+    ok = checked.where(F.col("outcome") == V.EMPLOYEE_CREATED).select(
         "request_id", "name", "email", "phone_number", "department_id", "position_id", "username"
     )
     numbered = dense_ids(ok, [F.col("request_id")], start=next_id(tables.employees, "employee_id"), name="employee_id")
@@ -151,7 +151,7 @@ def onboard_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataF
     accounts = numbered.select(
         F.col("employee_id").alias("user_id"), "employee_id", "username", clock.alias("created_at"), clock.alias("updated_at")
     )
-    outcomes = judged.join(numbered.select("request_id", "employee_id"), "request_id", "left").select("request_id", "employee_id", "outcome")
+    outcomes = checked.join(numbered.select("request_id", "employee_id"), "request_id", "left").select("request_id", "employee_id", "outcome")
     new = tables.with_tables(
         employees=append_rows(tables.employees, employees), assignments=append_rows(tables.assignments, assignments)
     )
@@ -178,13 +178,13 @@ def update_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFr
     first = r.where(F.col("_known") & ~F.col("_clash") & F.col("email").isNotNull()).groupBy("email").agg(F.min("request_id").alias("_first"))
     r = r.join(first, "email", "left")
     taken = F.col("_clash") | F.coalesce(F.col("request_id") > F.col("_first"), F.lit(False))
-    judged = r.withColumn(
+    checked = r.withColumn(
         "outcome",
         F.when(F.col("_known").isNull(), F.lit(V.EMPLOYEE_NOT_FOUND))
         .when(taken, F.lit(V.EMAIL_OR_USERNAME_TAKEN))
         .otherwise(F.lit(V.EMPLOYEE_UPDATED)),
     )
-    ok = judged.where(F.col("outcome") == V.EMPLOYEE_UPDATED)
+    ok = checked.where(F.col("outcome") == V.EMPLOYEE_UPDATED)
     employees = update_rows(tables.employees, ok, ["employee_id"], ["name", "email", "phone_number"], order="request_id", stamp=clock)
     moves = latest_change(
         ok.where(F.col("department_id").isNotNull() & F.col("position_id").isNotNull()),
@@ -196,7 +196,7 @@ def update_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFr
     ).select(
         "employee_id", F.col("_new_department_id").alias("department_id"), F.col("_new_position_id").alias("position_id"), "assignment_date"
     )
-    return judged.select("request_id", "employee_id", "outcome"), tables.with_tables(
+    return checked.select("request_id", "employee_id", "outcome"), tables.with_tables(
         employees=employees, assignments=stay.unionByName(moved)
     )
 
@@ -221,7 +221,7 @@ def _upsert_names(stored: DataFrame, requests: DataFrame, id_col: str, name_col:
     first = r.where(named & found & ~F.col("_clash")).groupBy(name_col).agg(F.min("request_id").alias("_first"))
     r = r.join(first, name_col, "left")
     taken = F.col("_clash") | F.coalesce(F.col("request_id") > F.col("_first"), F.lit(False))
-    judged = r.withColumn(
+    checked = r.withColumn(
         "outcome",
         F.when(~named, F.lit(messages["required"]))
         .when(~found, F.lit(messages["not_found"]))
@@ -229,12 +229,12 @@ def _upsert_names(stored: DataFrame, requests: DataFrame, id_col: str, name_col:
         .when(F.col(id_col).isNull(), F.lit(messages["created"]))
         .otherwise(F.lit(messages["updated"])),
     )
-    creates = judged.where(F.col("outcome") == messages["created"]).drop(id_col)
+    creates = checked.where(F.col("outcome") == messages["created"]).drop(id_col)
     numbered = dense_ids(creates.select("request_id", name_col), [F.col("request_id")], start=next_id(stored, id_col), name=id_col)
-    renames = judged.where(F.col("outcome") == messages["updated"])
+    renames = checked.where(F.col("outcome") == messages["updated"])
     table = update_rows(stored, renames, [id_col], [name_col], order="request_id")
     table = append_rows(table, numbered.select(id_col, name_col))
-    ids = judged.join(numbered.select("request_id", F.col(id_col).alias("_new_id")), "request_id", "left")
+    ids = checked.join(numbered.select("request_id", F.col(id_col).alias("_new_id")), "request_id", "left")
     outcomes = ids.select("request_id", F.coalesce(F.col(id_col), F.col("_new_id")).alias(id_col), "outcome")
     return outcomes, table
 
@@ -261,14 +261,14 @@ def replace_permissions(tables: Tables, requests: DataFrame) -> tuple[DataFrame,
     known = tables.positions.select("position_id", F.lit(True).alias("_known"))
     levels = F.array(*[F.lit(v) for v in V.ACCESS_LEVELS])
     bad_level = F.exists(F.coalesce("permissions", F.array()), lambda p: ~F.coalesce(F.array_contains(levels, p["access_level"]), F.lit(False)))
-    judged = requests.join(known, "position_id", "left").withColumn(
+    checked = requests.join(known, "position_id", "left").withColumn(
         "outcome",
         F.when(F.col("permissions").isNull(), F.lit(V.INVALID_PERMISSIONS))
         .when(F.col("_known").isNull(), F.lit(V.POSITION_NOT_FOUND))
         .when(bad_level, F.lit(V.PERMISSIONS_UPDATE_FAILED))
         .otherwise(F.lit(V.PERMISSIONS_UPDATED)),
     )
-    ok = judged.where(F.col("outcome") == V.PERMISSIONS_UPDATED)
+    ok = checked.where(F.col("outcome") == V.PERMISSIONS_UPDATED)
     last = latest_change(ok, ["position_id"], ["permissions", "request_id"], order="request_id")
     grants = last.select(
         "position_id", F.col("_new_request_id").alias("request_id"),
@@ -277,7 +277,7 @@ def replace_permissions(tables: Tables, requests: DataFrame) -> tuple[DataFrame,
     numbered = dense_ids(grants, [F.col("request_id"), F.col("_pos")], start=next_id(tables.access_permissions, "permission_id"), name="permission_id")
     kept = tables.access_permissions.join(last.select("position_id"), "position_id", "left_anti")
     table = append_rows(kept, numbered.select("permission_id", "position_id", "screen_name", "access_level"))
-    return judged.select("request_id", "position_id", "outcome"), tables.with_tables(access_permissions=table)
+    return checked.select("request_id", "position_id", "outcome"), tables.with_tables(access_permissions=table)
 
 
 def upsert_positions(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Tables]:
@@ -313,15 +313,15 @@ def append_logs(tables: Tables, events: DataFrame, as_of) -> tuple[DataFrame, Ta
     clock = F.lit(as_utc(as_of))
     e = events if "timestamp" in events.columns else events.withColumn("timestamp", F.lit(None).cast("timestamp"))
     e = e.withColumn("action", _text("action"))
-    judged = e.withColumn(
+    checked = e.withColumn(
         "outcome",
         F.when(F.col("action").isNull() | F.col("user_id").isNull(), F.lit(V.LOG_FIELDS_REQUIRED)).otherwise(F.lit(V.ACTION_LOGGED)),
     )
-    ok = judged.where(F.col("outcome") == V.ACTION_LOGGED).select(
+    ok = checked.where(F.col("outcome") == V.ACTION_LOGGED).select(
         "request_id", "action", "user_id", F.coalesce("timestamp", clock).alias("timestamp"), "details"
     )
     numbered = dense_ids(ok, [F.col("request_id")], start=next_id(tables.system_logs, "log_id"), name="log_id")
-    outcomes = judged.join(numbered.select("request_id", "log_id"), "request_id", "left").select("request_id", "log_id", "outcome")
+    outcomes = checked.join(numbered.select("request_id", "log_id"), "request_id", "left").select("request_id", "log_id", "outcome")
     return outcomes, tables.with_tables(
         system_logs=append_rows(tables.system_logs, numbered.select("log_id", "action", "user_id", "timestamp", "details"))
     )

@@ -46,9 +46,9 @@ def _found(tables: Tables) -> DataFrame:
     )
 
 
-def _first_winner(judged: DataFrame, valid: F.Column) -> DataFrame:
-    winners = judged.where(valid).groupBy("booking_id").agg(F.min("request_id").alias("_winner"))
-    return judged.join(winners, "booking_id", "left")
+def _first_winner(checked: DataFrame, valid: F.Column) -> DataFrame:
+    winners = checked.where(valid).groupBy("booking_id").agg(F.min("request_id").alias("_winner"))
+    return checked.join(winners, "booking_id", "left")
 
 
 def cancel_bookings(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFrame, Tables]:
@@ -66,7 +66,7 @@ def cancel_bookings(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFra
     cancellable = is_value("_status", PENDING) | is_value("_status", APPROVED)
     allowed = F.coalesce(F.col("employee_id") == F.col("_owner"), F.lit(False)) | F.coalesce(F.col("_admin"), F.lit(False))
     valid = F.col("reason").isNotNull() & F.col("_owner").isNotNull() & cancellable & allowed
-    judged = _first_winner(r, valid)
+    checked = _first_winner(r, valid)
     outcome = (
         F.when(F.col("reason").isNull(), F.lit(CANCEL_REASON_REQUIRED))
         .when(F.col("_owner").isNull(), F.lit(BOOKING_NOT_FOUND))
@@ -75,8 +75,8 @@ def cancel_bookings(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFra
         .when(~allowed, F.lit(CANCEL_UNAUTHORIZED))
         .otherwise(F.lit(BOOKING_CANCELLED))
     )
-    outcomes = judged.select("request_id", "booking_id", outcome.alias("outcome"))
-    won = judged.where(F.col("request_id") == F.col("_winner")).select(
+    outcomes = checked.select("request_id", "booking_id", outcome.alias("outcome"))
+    won = checked.where(F.col("request_id") == F.col("_winner")).select(
         "booking_id", F.lit(CANCELLED).alias("booking_status"), F.col("reason").alias("cancellation_reason")
     )
     bookings = update_rows(tables.bookings, won, ["booking_id"], ["booking_status", "cancellation_reason"], stamp=clock)
@@ -100,7 +100,7 @@ def decide_bookings(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFra
     complete = F.col("is_approved").isNotNull() & F.col("reason").isNotNull()
     pending = is_value("_status", PENDING)
     valid = is_admin & complete & F.col("_owner").isNotNull() & pending
-    judged = _first_winner(r, valid)
+    checked = _first_winner(r, valid)
     outcome = (
         F.when(~is_admin, F.lit(APPROVE_UNAUTHORIZED))
         .when(~complete, F.lit(DECISION_REQUIRED))
@@ -110,8 +110,8 @@ def decide_bookings(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFra
         .when(F.col("is_approved"), F.lit(BOOKING_APPROVED))
         .otherwise(F.lit(BOOKING_REJECTED))
     )
-    outcomes = judged.select("request_id", "booking_id", outcome.alias("outcome"))
-    won = judged.where(F.col("request_id") == F.col("_winner"))
+    outcomes = checked.select("request_id", "booking_id", outcome.alias("outcome"))
+    won = checked.where(F.col("request_id") == F.col("_winner"))
     booking_changes = won.select(
         "booking_id", F.when(F.col("is_approved"), F.lit(APPROVED)).otherwise(F.lit(REJECTED)).alias("booking_status")
     )

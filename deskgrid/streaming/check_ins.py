@@ -26,7 +26,7 @@ def check_ins(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Validate a stream of ``(access_log_id, booking_id, secret_number, access_time)``."""
-    judged = verify_access(attempts, tables).withColumn("access_date", F.to_date("access_time"))
+    checked = verify_access(attempts, tables).withColumn("access_date", F.to_date("access_time"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -35,5 +35,5 @@ def check_ins(
         append_new(valid, access_log_sink, "access_log_id", day="access_date")
         batch.unpersist()
 
-    writer = judged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = checked.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
