@@ -94,3 +94,33 @@ def level_rank(column: str | Column, levels: tuple[str, ...]) -> Column:
     """1-based rank of an access level in ``levels``; 0 for NULL or unknown levels."""
     ranks = F.array(*[F.lit(v) for v in levels])
     return F.coalesce(F.array_position(ranks, col_or(column)), F.lit(0)).cast("int")
+
+
+# Time columns of the fact tables and the UTC day columns a published table is partitioned by.
+DAY_OF = {"start_time": "start_date", "access_time": "access_date", "timestamp": "log_date"}
+
+
+def time_range(df, column: str, start=None, end=None, end_inclusive: bool = True):
+    """Rows of ``df`` with ``column`` from ``start`` (inclusive) to ``end``.
+
+    When ``df`` carries the day partition column of ``column``, the same range
+    is also applied to the day, which lets Spark skip whole partitions.
+    """
+    c = F.col(column)
+    cond = None
+    day = DAY_OF.get(column)
+    has_day = day is not None and day in df.columns
+    parts = []
+    if start is not None:
+        s = as_utc(start)
+        parts.append(c >= F.lit(s))
+        if has_day:
+            parts.append(F.col(day) >= F.lit(s.date()))
+    if end is not None:
+        e = as_utc(end)
+        parts.append(c <= F.lit(e) if end_inclusive else c < F.lit(e))
+        if has_day:
+            parts.append(F.col(day) <= F.lit(e.date()))
+    for p in parts:
+        cond = p if cond is None else cond & p
+    return df if cond is None else df.where(cond)

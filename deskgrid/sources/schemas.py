@@ -7,6 +7,7 @@ instants (``TimestampType``) and everything else is text.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -82,3 +83,19 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "unlock_requests": ("employee_id", "request_time"),
     "access_permissions": ("permission_id",),
 }
+
+
+# Fact tables published by UTC day: (partition column, time column it is derived from).
+DAY_PARTITIONS: dict[str, tuple[str, str]] = {
+    "bookings": ("start_date", "start_time"),
+    "room_access_log": ("access_date", "access_time"),
+    "system_logs": ("log_date", "timestamp"),
+}
+
+
+def published_schema(name: str) -> StructType:
+    """Schema of a published table, its day partition column included."""
+    schema = StructType(list(SCHEMAS[name].fields))
+    if name in DAY_PARTITIONS:
+        schema = schema.add(StructField(DAY_PARTITIONS[name][0], DateType(), True))
+    return schema

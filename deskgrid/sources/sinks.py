@@ -13,19 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import DateType, StructField, StructType
-
 from deskgrid.session import fresh_folder
-from deskgrid.sources.schemas import PRIMARY_KEYS, SCHEMAS
+from deskgrid.sources.schemas import DAY_PARTITIONS, PRIMARY_KEYS, SCHEMAS, published_schema
 from deskgrid.sources.tables import Tables, load_tables
 
-# Fact tables and the day column each is partitioned by: (partition column, source time column).
-DAY_PARTITIONS: dict[str, tuple[str, str]] = {
-    "bookings": ("start_date", "start_time"),
-    "room_access_log": ("access_date", "access_time"),
-    "system_logs": ("log_date", "timestamp"),
-}
-
 # Tables whose exact repeats are written once (their rows share the key when repeated).
 REPEATING_TABLES = ("room_access_log", "system_logs")
 
@@ -56,14 +47,6 @@ def publish(
     return folder
 
 
-def published_schema(name: str) -> StructType:
-    """Schema of a published stored table, day partition column included."""
-    schema = StructType(list(SCHEMAS[name].fields))
-    if name in DAY_PARTITIONS:
-        schema = schema.add(StructField(DAY_PARTITIONS[name][0], DateType(), True))
-    return schema
-
-
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A published table; stored tables are read with their fixed schema (empty ones too)."""
     reader = spark.read

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from deskgrid.functions.vocabulary import LEGACY_APPROVAL_STATUSES
 from deskgrid.session import use_utc
-from deskgrid.sources.schemas import SCHEMAS, TABLE_NAMES
+from deskgrid.sources.schemas import SCHEMAS, TABLE_NAMES, published_schema
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,11 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
 
 
 def conform(name: str, df: DataFrame) -> DataFrame:
-    """Empty strings to NULL and legacy approval statuses to current names."""
+    """Empty strings to NULL and legacy approval statuses to current names.
+
+    Columns beyond the fixed schema (the day partition of a published table)
+    pass through unchanged.
+    """
     columns = []
     for field in SCHEMAS[name].fields:
         c = F.col(field.name)
@@ -84,7 +88,8 @@ def conform(name: str, df: DataFrame) -> DataFrame:
         else:
             c = c.cast(field.dataType)
         columns.append(c.alias(field.name))
-    return df.select(*columns)
+    extra = [F.col(c) for c in df.columns if c not in SCHEMAS[name].fieldNames()]
+    return df.select(*columns, *extra)
 
 
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Tables:
@@ -93,6 +98,19 @@ def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Table
     return tables_from(spark, {name: read_table(spark, folder, name, fmt) for name in TABLE_NAMES})
 
 
+def load_published(spark: SparkSession, folder: str) -> Tables:
+    """Conformed tables from a folder written by ``write_tables``.
+
+    Fact tables keep their day partition column, and range filters on their
+    time column also constrain that day, so reports read only the days of
+    their range.
+    """
+    raw = {
+        name: spark.read.schema(published_schema(name)).parquet(f"{folder.rstrip('/')}/{name}") for name in TABLE_NAMES
+    }
+    return tables_from(spark, raw)
+
+
 def tables_from(spark: SparkSession, raw: dict[str, DataFrame]) -> Tables:
     """Conformed tables from already-read stored tables (files, JDBC or anything else)."""
     use_utc(spark)

@@ -102,3 +102,23 @@ def test_tables_load_from_other_file_formats(spark, sf0001):
     from_parquet = load_tables(spark, sf0001)
     assert from_json.bookings.count() == from_parquet.bookings.count()
     assert from_json.bookings.exceptAll(from_parquet.bookings).count() == 0
+
+
+def test_published_tables_give_the_same_reports_and_prune_days(spark, sf0001):
+    from deskgrid.plans import logs, reports, rooms
+    from deskgrid.sources.tables import load_published, load_tables
+
+    out = os.path.join(tempfile.mkdtemp(prefix="published-", dir="/tmp"), "tables")
+    flat = load_tables(spark, sf0001)
+    sinks.write_tables(spark, flat, out).collect()
+    pub = load_published(spark, out)
+    pairs = [
+        (reports.room_usage(flat, "2024-03-01", "2024-05-31"), reports.room_usage(pub, "2024-03-01", "2024-05-31")),
+        (reports.daily_room_usage(flat, 2, 2024), reports.daily_room_usage(pub, 2, 2024)),
+        (logs.log_stats_by_date(flat, "2024-06-01", "2024-06-30 12:00"), logs.log_stats_by_date(pub, "2024-06-01", "2024-06-30 12:00")),
+        (rooms.room_schedule(flat, "2024-06-03"), rooms.room_schedule(pub, "2024-06-03")),
+    ]
+    for a, b in pairs:
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    plan = logs.log_stats_by_date(pub, "2024-06-01", "2024-06-30")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan
