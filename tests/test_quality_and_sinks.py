@@ -122,3 +122,24 @@ def test_published_tables_give_the_same_reports_and_prune_days(spark, sf0001):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     plan = logs.log_stats_by_date(pub, "2024-06-01", "2024-06-30")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(log_date" in plan
+
+
+def test_a_replayed_micro_batch_adds_nothing(spark):
+    work = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    feed = os.path.join(work, "feed")
+    rows_in = [{"log_id": i, "action": "LOGIN", "user_id": 1, "timestamp": t("2024-01-01 10:00"), "details": str(i)} for i in range(5)]
+    frame(spark, "system_logs", rows_in).coalesce(1).write.mode("append").parquet(feed)
+
+    def start():
+        stream = spark.readStream.schema(SCHEMAS["system_logs"]).parquet(feed)
+        return ingest_logs(stream, f"{work}/logs", f"{work}/quarantine", f"{work}/ckpt")
+
+    start().awaitTermination()
+    commits = os.path.join(work, "ckpt", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    # Both files were made by this test's stream; without them Spark runs that batch again.
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
+    start().awaitTermination()
+    assert sorted(r["log_id"] for r in rows(spark.read.parquet(f"{work}/logs"))) == [0, 1, 2, 3, 4]
