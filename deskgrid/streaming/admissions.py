@@ -2,9 +2,10 @@
 
 Order-free checks are stream-static joins. Requests of normal, enabled
 rooms that pass them are grouped by room and decided by
-``applyInPandasWithState``: the state of a room is its accepted Approved
-intervals, kept as two sorted arrays, so a request accepted in an earlier
-micro-batch blocks overlapping later ones. Within a micro-batch a room's
+``applyInPandasWithState``: the state of a room is the time its accepted
+Approved bookings cover, kept as disjoint segments in two sorted arrays
+(touching bookings merge into one segment), so a request accepted in an
+earlier micro-batch blocks overlapping later ones. Within a micro-batch a room's
 requests are swept in ``request_id`` order. Outcomes, new bookings and
 approval-queue rows are appended once per request id.
 """
@@ -44,7 +45,7 @@ ship_by_value(sys.modules[__name__])
 
 
 def decide_room(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Sweep one room's requests of a micro-batch against its accepted intervals."""
+    """Sweep one room's requests of a micro-batch against its accepted time."""
     frames = list(batches)
     pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["request_id", "s", "e", "known"])
     if state.exists:
