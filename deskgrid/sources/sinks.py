@@ -27,10 +27,13 @@ def publish(
     out: str | None = None,
     purpose: str = "tables",
     partition_days: bool = False,
+    fmt: str = "parquet",
 ) -> str:
-    """Write each frame to ``<folder>/<name>`` as Parquet and return the folder.
+    """Write each frame to ``<folder>/<name>`` and return the folder.
 
-    With ``partition_days`` the fact tables are partitioned by their UTC day.
+    ``fmt`` is any Spark file format (parquet by default; json for results
+    handed to other systems). With ``partition_days`` the fact tables are
+    partitioned by their UTC day.
     """
     folder = (out or fresh_folder(spark, purpose)).rstrip("/")
     for name, df in frames.items():
@@ -41,18 +44,18 @@ def publish(
             # partial days: few files per day, and a hot day is still split.
             key = [F.col(k) for k in PRIMARY_KEYS[name]]
             writer_df = df.withColumn(part, F.to_date(source)).repartitionByRange(F.col(part), *key)
-            writer_df.write.mode("errorifexists").partitionBy(part).parquet(f"{folder}/{name}")
+            writer_df.write.mode("errorifexists").partitionBy(part).format(fmt).save(f"{folder}/{name}")
         else:
-            writer_df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            writer_df.write.mode("errorifexists").format(fmt).save(f"{folder}/{name}")
     return folder
 
 
-def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_published(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """A published table; stored tables are read with their fixed schema (empty ones too)."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(published_schema(name))
-    return reader.parquet(f"{folder.rstrip('/')}/{name}")
+    return reader.format(fmt).load(f"{folder.rstrip('/')}/{name}")
 
 
 def write_tables(spark: SparkSession, tables: Tables, out: str | None = None) -> DataFrame:

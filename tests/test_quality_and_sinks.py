@@ -143,3 +143,12 @@ def test_a_replayed_micro_batch_adds_nothing(spark):
         os.remove(os.path.join(commits, f".{last}.crc"))
     start().awaitTermination()
     assert sorted(r["log_id"] for r in rows(spark.read.parquet(f"{work}/logs"))) == [0, 1, 2, 3, 4]
+
+
+def test_results_publish_as_json(spark):
+    from deskgrid.sources.sinks import publish, read_published
+
+    df = spark.createDataFrame([(1, "a"), (2, None)], "room_id long, outcome string")
+    folder = publish(spark, {"outcomes": df}, os.path.join(tempfile.mkdtemp(prefix="json-", dir="/tmp"), "out"), fmt="json")
+    back = read_published(spark, folder, "outcomes", fmt="json")
+    assert sorted((r["room_id"], r["outcome"]) for r in back.collect()) == [(1, "a"), (2, None)]
