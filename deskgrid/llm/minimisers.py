@@ -24,8 +24,7 @@ STRING = np.dtype([
     ("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("size", "<i4"), ("value", "<u8"), ("again", "?"),
 ])
 SPAN = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("begin", "<i8"), ("end", "<i8")])
-CHUNK_BYTES = 4 << 20
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -149,7 +148,7 @@ def repeated_spans(
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def spread(batches):
-        for batch in chunks(batches, size=CHUNK_BYTES):
+        for batch in chunks(batches):
             text, start, windows, value, texts = cut(utf8(batch["text"]))
             strings = np.zeros(len(text), STRING)
             strings["doc_id"], strings["text_key"] = (batch[c].to_numpy()[text] for c in ("doc_id", "text_key"))

@@ -49,7 +49,7 @@ def discriminant(moments: dict[int, np.ndarray], shrinkage: float = SHRINKAGE) -
     A class covariance moves by ``shrinkage`` towards an even spread of its
     mean variance, and so can always be inverted.
     """
-    if any(label not in moments or moments[label][0, 0] < 1 for label in (0, 1)):
+    if min(moments[0][0, 0], moments[1][0, 0]) < 1:
         return None
     total = moments[0] + moments[1]
     spread = np.diag(total)[1:] / total[0, 0] - (total[0, 1:] / total[0, 0]) ** 2
@@ -82,8 +82,8 @@ def statistics_of(docs: DataFrame) -> DataFrame:
 def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant | None:
     """The classifier learnt from all rows of ``labelled(statistics, label)``.
 
-    Tasks send back one sum per class, so the driver gets a few numbers
-    per partition however many rows there are.
+    Tasks make one sum per class and Spark adds these up, so the driver gets
+    a few hundred numbers however many rows there are.
     """
     width = len(NAMES) + 1
 
@@ -98,9 +98,10 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant | Non
         yield pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array([s.ravel() for s in sums.values()])], ["label", "sums"])
 
     known = labelled.where("label in (0, 1) and statistics is not null").select("statistics", F.col("label").cast("long"))
-    moments: dict[int, np.ndarray] = {}
-    for label, sums in known.mapInArrow(run, "label long, sums array<double>").toLocalIterator():
-        moments[label] = moments.get(label, 0) + np.array(sums).reshape(width, width)
+    parts = known.mapInArrow(run, "label long, sums array<double>").select("label", F.posexplode("sums").alias("place", "part"))
+    moments = {0: np.zeros((width, width)), 1: np.zeros((width, width))}
+    for label, place, total in parts.groupBy("label", "place").agg(F.sum("part")).collect():
+        moments[label].flat[place] = total
     return discriminant(moments, shrinkage)
 
 

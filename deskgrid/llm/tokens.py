@@ -17,7 +17,7 @@ SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 # White space beyond ASCII, in UTF-8: U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 # Pieces whose tokens a worker keeps, some 200 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def default_vocabulary() -> str:

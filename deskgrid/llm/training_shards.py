@@ -22,7 +22,7 @@ from deskgrid.session import fresh_folder
 
 LENGTH = 256
 PER_SHARD = 1 << 14
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 
 
 def record_type(length: int, stored: bool = True) -> np.dtype:
@@ -66,7 +66,7 @@ def write_training_shards(
 
     ``docs`` must be repeatable, like a stored table: texts are encoded once
     to number the sequences and once to write them, which moves the tokens
-    once only. A task that sees other documents the second time fails.
+    once only. The driver gets three numbers per partition. A task that sees other documents the second time fails.
     """
     vocabulary = vocabulary or default_vocabulary()
     narrow = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string"))
@@ -78,7 +78,7 @@ def write_training_shards(
             n, digest = n + int(parts.sum()), digest_of(digest, np.repeat(batch["doc_id"].to_numpy(), parts))
         yield pa.RecordBatch.from_pydict({"partition": [TaskContext.get().partitionId()], "n": [n], "digest": [digest]})
 
-    found = sorted(narrow.mapInArrow(count, "partition long, n long, digest long").toLocalIterator())
+    found = sorted(tuple(r) for r in narrow.mapInArrow(count, "partition long, n long, digest long").collect())
     starts = dict(zip([p for p, *_ in found], np.cumsum([0] + [n for _, n, _ in found]).tolist(), strict=False))
     expected = {p: (n, digest) for p, n, digest in found}
     total = sum(n for _, n, _ in found)

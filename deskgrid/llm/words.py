@@ -20,7 +20,7 @@ LOWER = bytes(range(256)).lower()
 # As LOWER, and every ASCII character that is neither a letter nor a digit becomes a space.
 LOWER_ALPHANUMERIC = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in LOWER)
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
