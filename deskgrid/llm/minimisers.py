@@ -17,13 +17,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskgrid.llm.words import chunks, utf8
+from deskgrid.llm.words import CHUNK_BYTES, chunks, utf8
 
 # A string of windows: its document, first unit, windows, bytes, minimiser, and whether it repeats elsewhere.
 STRING = np.dtype([
-    ("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("size", "<i4"), ("value", "<u8"), ("again", "?"),
+    ("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i8"), ("windows", "<i4"), ("size", "<i4"), ("value", "<u4"), ("again", "?"),
 ])
-SPAN = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("begin", "<i8"), ("end", "<i8")])
+SPAN = np.dtype([("doc_id", "<i8"), ("text_key", "<i4"), ("begin", "<i8"), ("end", "<i8")])
 GROUP_BYTES = 1 << 20
 
 
@@ -68,16 +68,21 @@ def strings_of(hashes: np.ndarray, text_of: np.ndarray, window: int, gram: int)
 
 
 def packed(strings: np.ndarray, texts: list[bytes]) -> bytes:
-    return zstandard.compress(len(strings).to_bytes(8, "little") + strings.tobytes() + b"".join(texts), 1)
+    """Field by field, which compresses better than string by string."""
+    fields = [np.ascontiguousarray(strings[name]).tobytes() for name in STRING.names]
+    return zstandard.compress(b"".join([len(strings).to_bytes(8, "little"), *fields, *texts]), 3)
 
 
 def unpacked(data: bytes) -> tuple[np.ndarray, memoryview]:
     raw = memoryview(zstandard.decompress(data))
-    end = 8 + int.from_bytes(raw[:8], "little") * STRING.itemsize
-    return np.frombuffer(raw[8:end], STRING), raw[end:]
+    strings, at = np.zeros(int.from_bytes(raw[:8], "little"), STRING), 8
+    for name in STRING.names:
+        strings[name] = np.frombuffer(raw, STRING[name], len(strings), at)
+        at += strings[name].nbytes
+    return strings, raw[at:]
 
 
-def send(strings: np.ndarray, texts: list[bytes], window: int, buckets: int, keep_first: bool) -> Iterator[tuple[int, bytes, bytes]]:
+def send(strings: np.ndarray, texts: list[bytes], bucket: np.ndarray, window: int, keep_first: bool) -> Iterator[tuple[int, bytes, bytes]]:
     """``(bucket, packed strings, known spans)`` of one chunk.
 
     All but the first of equal strings are known to be repeated; so is the
@@ -93,9 +98,9 @@ def send(strings: np.ndarray, texts: list[bytes], window: int, buckets: int, kee
             same = keep_first and strings["doc_id"][first] == strings["doc_id"][i] and strings["start"][first] == strings["start"][i]
             repeated[i] = not same
     known = repeated if keep_first else repeated | strings["again"]
-    yield int(strings["start"].sum() % buckets), None, spans_of(strings[known], window).tobytes()
+    yield int(strings["doc_id"].sum() % 2**31), None, spans_of(strings[known], window).tobytes()
     chosen = np.fromiter(earliest.values(), np.int64, len(earliest))
-    target = (strings["value"][chosen] % np.uint64(buckets)).astype(np.int64)
+    target = bucket[chosen]
     by_bucket = np.argsort(target, kind="stable")
     edges = np.flatnonzero(np.diff(target[by_bucket], prepend=-1, append=-1))
     for a, b in zip(edges[:-1], edges[1:], strict=True):
@@ -152,9 +157,10 @@ def repeated_spans(
             text, start, windows, value, texts = cut(utf8(batch["text"]))
             strings = np.zeros(len(text), STRING)
             strings["doc_id"], strings["text_key"] = (batch[c].to_numpy()[text] for c in ("doc_id", "text_key"))
-            strings["start"], strings["windows"], strings["value"] = start, windows, value
+            strings["start"], strings["windows"], strings["value"] = start, windows, value & np.uint64(0xFFFFFFFF)
             strings["size"] = [len(t) for t in texts]
-            rows = list(zip(*send(strings, texts, window, buckets, keep_first), strict=True))
+            bucket = ((value >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+            rows = list(zip(*send(strings, texts, bucket, window, keep_first), strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(r, pa.binary()) for r in rows[1:])], ["bucket", "strings", "known"])
 
     def meet(batches):
@@ -170,22 +176,38 @@ def repeated_spans(
             yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(spans[c])) for c in SPAN.names], list(SPAN.names))
 
     sent = docs.mapInArrow(spread, "bucket int, strings binary, known binary").repartitionById(buckets, "bucket")
-    found = sent.mapInArrow(meet, "doc_id long, text_key long, begin long, end long")
+    found = sent.mapInArrow(meet, "doc_id long, text_key int, begin long, end long")
     return found.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def with_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs(doc_id, text)`` with the ``spans`` that ``find`` gives, null where there are none.
+    """``(doc_id, text, spans)`` for ``docs(doc_id, text)``: the spans that ``find`` gives, null where there are none.
 
-    Rows that share a doc_id are told apart by their text.
+    Rows that share a doc_id are told apart by their text. Texts are
+    compressed for the way; ``read_spans`` opens them.
     """
+
+    def compress(batches):
+        compressor = zstandard.ZstdCompressor(level=3)
+        for batch in chunks(batches):
+            texts = pa.array([compressor.compress(text) for text in utf8(batch["text"])], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
     keyed = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
-        F.xxhash64("text").alias("text_key"),
+        F.hash("text").alias("text_key"),
         F.col("text").cast("string"),
         F.col("doc_id").cast("long").alias("own_id"),
     )
-    return keyed.join(find(keyed.drop("own_id")), ["doc_id", "text_key"], "left").select(F.col("own_id").alias("doc_id"), "text", "spans")
+    small = keyed.mapInArrow(compress, "doc_id long, text_key int, text binary, own_id long")
+    return small.join(find(keyed.drop("own_id")), ["doc_id", "text_key"], "left").select(F.col("own_id").alias("doc_id"), "text", "spans")
+
+
+def read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes], pa.Array]]:
+    """Document ids, texts and spans from batches of ``with_spans``."""
+    decompressor = zstandard.ZstdDecompressor()
+    for batch in chunks(batches, size=CHUNK_BYTES // 2):
+        yield batch["doc_id"], [decompressor.decompress(text) for text in batch["text"].to_pylist()], batch["spans"]
 
 
 def covered(spans: pa.Array, first: np.ndarray) -> np.ndarray:

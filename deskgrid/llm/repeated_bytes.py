@@ -6,13 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from deskgrid.llm.minimisers import covered, repeated_spans, spans_of, strings_of, with_spans
+from deskgrid.llm.minimisers import covered, read_spans, repeated_spans, spans_of, strings_of, with_spans
 from deskgrid.llm.repeated_passages import flagged_spans
 from deskgrid.llm.suffix_levels import SuffixLevels
-from deskgrid.llm.words import chunks, utf8
 
 WINDOW = 100
-GRAM = 16
+GRAM = 12
 BATCH = 1 << 16
 
 
@@ -67,15 +66,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Null is empty, a null doc_id is -1 for the order. Rows that repeat a
     doc_id and its text are one document; extra columns are ignored.
     """
-    spans = lambda rows: repeated_spans(
+    find = lambda rows: repeated_spans(
         rows, window, lambda texts: byte_strings(texts, window), lambda s, t: repeated_earlier(s, t, window), keep_first=True
     )
 
     def run(batches):
-        for batch in chunks(batches):
-            texts = utf8(batch["text"])
+        for doc_ids, texts, spans in read_spans(batches):
             first = np.cumsum([0] + [len(t) for t in texts])
-            gone = covered(batch["spans"], first)
+            gone = covered(spans, first)
             data = np.frombuffer(b"".join(texts), np.uint8)
             removed, runs, kept = [], [], []
             for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
@@ -83,10 +81,10 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 removed.append(int(own.sum()))
                 runs.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
                 kept.append(data[a:b][~own].tobytes())
-            columns = [batch["doc_id"], pa.array(np.diff(first)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
+            columns = [doc_ids, pa.array(np.diff(first)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_spans(docs, spans).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_spans(docs, find).mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_bytes_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh64_intdigest
 
-from deskgrid.llm.minimisers import covered, grams, repeated_spans, spans_of, strings_of, with_spans
-from deskgrid.llm.words import chunks, split_words, utf8
+from deskgrid.llm.minimisers import covered, grams, read_spans, repeated_spans, spans_of, strings_of, with_spans
+from deskgrid.llm.words import split_words
 
 WINDOW = 35
 GRAM = 3
@@ -77,14 +77,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     and empty texts have no words. Repeated rows repeat each other's words.
     Extra columns are ignored.
     """
-    spans = lambda rows: repeated_spans(
+    find = lambda rows: repeated_spans(
         rows, window, lambda texts: word_strings(texts, window), lambda s, t: repeated_windows(s, t, window), keep_first=False
     )
 
     def run(batches):
-        for batch in chunks(batches):
-            words = split_words(utf8(batch["text"]))
-            gone = covered(batch["spans"], words.first)
+        for doc_ids, originals, spans in read_spans(batches):
+            words = split_words(originals)
+            gone = covered(spans, words.first)
             removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
             texts = []
             for a, b, n in zip(words.first[:-1].tolist(), words.first[1:].tolist(), removed.tolist(), strict=True):
@@ -92,10 +92,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 if n:
                     text = b" ".join(w for w, g in zip(text.split(), gone[a:b].tolist(), strict=True) if not g)
                 texts.append(text)
-            columns = [batch["doc_id"], pa.array(np.diff(words.first)), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())]
+            columns = [doc_ids, pa.array(np.diff(words.first)), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
-    return with_spans(docs, spans).mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
+    return with_spans(docs, find).mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
