@@ -70,7 +70,7 @@ def strings_of(hashes: np.ndarray, text_of: np.ndarray, window: int, gram: int)
 def packed(strings: np.ndarray, texts: list[bytes]) -> bytes:
     """Field by field, which compresses better than string by string."""
     fields = [np.ascontiguousarray(strings[name]).tobytes() for name in STRING.names]
-    return zstandard.compress(b"".join([len(strings).to_bytes(8, "little"), *fields, *texts]), 3)
+    return zstandard.compress(b"".join([len(strings).to_bytes(8, "little"), *fields, *texts]), 6)
 
 
 def unpacked(data: bytes) -> tuple[np.ndarray, memoryview]:
