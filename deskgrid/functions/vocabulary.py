@@ -104,3 +104,6 @@ INVALID_PERMISSIONS = "Invalid permissions format"
 PERMISSIONS_UPDATED = "Permissions updated successfully"
 PERMISSIONS_UPDATE_FAILED = "Failed to update permissions"
 ACTION_LOGGED = "Action logged successfully"
+LOCK_REASON_REQUIRED = "Lock reason is required"
+LOCK_FAILED = "Failed to lock employee"
+LOCKED = "Employee locked successfully"

@@ -2,7 +2,8 @@
 
 Parquet tables are immutable, so a change returns a new version of the table:
 
-* ``append_rows`` fills column defaults and unions the new rows by name;
+* ``append_rows`` fills column defaults and the UTC day of published fact tables,
+  and unions the new rows by name;
 * ``update_rows`` applies the last change per key (by a request order) with an
   aggregation and a left join, taking the new value on matched rows (a NULL
   in a change is written), and stamps ``updated_at`` on changed rows the way
@@ -16,10 +17,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskgrid.functions.expressions import DAY_OF
+
 
 def append_rows(table: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None) -> DataFrame:
-    """``table`` with ``rows`` added; columns missing from ``rows`` take a default or NULL."""
-    defaults = defaults or {}
+    """``table`` with ``rows`` added; columns missing from ``rows`` take a default or NULL.
+
+    A missing day partition column is the UTC day of its time column, so that
+    range filters find the new rows.
+    """
+    days = {day: F.to_date(time) for time, day in DAY_OF.items() if time in rows.columns}
+    defaults = days | (defaults or {})
     filled = rows
     for field in table.schema.fields:
         if field.name not in filled.columns:

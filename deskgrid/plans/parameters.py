@@ -1,7 +1,7 @@
 """Standard parameters of the scheduled runs of the jobs.
 
 The snapshot clock is the start of 2025 (UTC); yearly reports cover 2024,
-inclusive at both ends, which is the longest range the reports allow.
+inclusive at both ends.
 """
 
 from __future__ import annotations
@@ -28,20 +28,16 @@ SECRET_KEY = "k-2025"
 UNLOCK_APPROVER = 1
 UNLOCK_REASON = "Bulk review"
 
-MAX_REPORT_DAYS = 365
-
 
 def check_range(start, end, as_of=None) -> tuple[dt.datetime, dt.datetime]:
     """Validate a report range the way the service does.
 
-    The start must precede the end, the range may span at most 365 days, and
-    when a clock is given the end may not lie after it.
+    The start must precede the end, and when a clock is given the end may
+    not lie after it.
     """
     s, e = as_utc(start), as_utc(end)
     if s >= e:
         raise ValueError("Start date must be before end date")
-    if (e - s) > dt.timedelta(days=MAX_REPORT_DAYS):
-        raise ValueError("Date range cannot exceed 365 days")
     if as_of is not None and e > as_utc(as_of):
         raise ValueError("End date cannot be in the future")
     return s, e

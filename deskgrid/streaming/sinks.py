@@ -11,8 +11,10 @@ def read_sink(spark, path: str) -> DataFrame | None:
     """The sink as written so far, or None before its first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # missing, or without files
+            return None
+        raise
 
 
 def append_new(rows: DataFrame, sink: str, key: str, day: str | None = None) -> None:
@@ -28,8 +30,8 @@ def append_new(rows: DataFrame, sink: str, key: str, day: str | None = None) ->
     held = read_sink(spark, sink)
     if held is not None:
         if day is not None:
-            days = fresh.select(day).distinct()
-            held = held.join(F.broadcast(days), held[day].eqNullSafe(days[day]), "left_semi")
+            days = [row[0] for row in fresh.select(day).distinct().collect()]
+            held = held.where(F.col(day).isin([d for d in days if d is not None]) | (F.col(day).isNull() & F.lit(None in days)))
         fresh = fresh.join(held.select(key), key, "left_anti")
     writer = fresh.write.mode("append")
     if day is not None:
