@@ -10,14 +10,15 @@ maximum, in request order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgrid.functions.expressions import as_utc
 from deskgrid.functions import vocabulary as V
 from deskgrid.operators.changes import append_rows, latest_change, update_rows
 from deskgrid.operators.ids import dense_ids, next_id
-from deskgrid.sources.tables import Tables
+from deskgrid.sources.sinks import publish, read_published
+from deskgrid.sources.tables import Tables, load_tables
 
 
 def _has_repeat(col: str) -> F.Column:
@@ -127,12 +128,13 @@ def onboard_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataF
     r = requests.withColumn("name", _text("name")).withColumn("email", _text("email")).withColumn(
         "username", F.coalesce(_text("username"), F.col("email"))
     )
-    complete = F.col("name").isNotNull() & F.col("email").isNotNull()
-    r = _first_claim(r, tables.employees, "email", complete).withColumnRenamed("_taken", "_email_taken")
-    no_users = r.sparkSession.createDataFrame([], "username string")
-    r = _first_claim(r, no_users, "username", complete).withColumnRenamed("_taken", "_user_taken")
     r = r.join(tables.departments.select("department_id", F.lit(True).alias("_dept")), "department_id", "left")
     r = r.join(tables.positions.select("position_id", F.lit(True).alias("_pos")), "position_id", "left")
+    complete = F.col("name").isNotNull() & F.col("email").isNotNull()
+    placed = complete & F.col("_dept").isNotNull() & F.col("_pos").isNotNull()  # others fail and claim nothing
+    r = _first_claim(r, tables.employees, "email", placed).withColumnRenamed("_taken", "_email_taken")
+    no_users = r.sparkSession.createDataFrame([], "username string")
+    r = _first_claim(r, no_users, "username", placed).withColumnRenamed("_taken", "_user_taken")
     checked = r.withColumn(
         "outcome",
         F.when(~complete, F.lit(V.EMPLOYEE_FIELDS_REQUIRED))
@@ -249,6 +251,14 @@ def upsert_departments(tables: Tables, requests: DataFrame) -> tuple[DataFrame,
     return outcomes, tables.with_tables(departments=table)
 
 
+def _unknown_level() -> F.Column:
+    """Whether any of ``permissions`` has a level outside Read, Write, Delete."""
+    levels = F.array(*[F.lit(v) for v in V.ACCESS_LEVELS])
+    return F.exists(
+        F.coalesce("permissions", F.array()), lambda p: ~F.coalesce(F.array_contains(levels, p["access_level"]), F.lit(False))
+    )
+
+
 def replace_permissions(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Tables]:
     """Replace each requested position's whole grant set.
 
@@ -259,13 +269,11 @@ def replace_permissions(tables: Tables, requests: DataFrame) -> tuple[DataFrame,
     above the stored maximum.
     """
     known = tables.positions.select("position_id", F.lit(True).alias("_known"))
-    levels = F.array(*[F.lit(v) for v in V.ACCESS_LEVELS])
-    bad_level = F.exists(F.coalesce("permissions", F.array()), lambda p: ~F.coalesce(F.array_contains(levels, p["access_level"]), F.lit(False)))
     checked = requests.join(known, "position_id", "left").withColumn(
         "outcome",
         F.when(F.col("permissions").isNull(), F.lit(V.INVALID_PERMISSIONS))
         .when(F.col("_known").isNull(), F.lit(V.POSITION_NOT_FOUND))
-        .when(bad_level, F.lit(V.PERMISSIONS_UPDATE_FAILED))
+        .when(_unknown_level(), F.lit(V.PERMISSIONS_UPDATE_FAILED))
         .otherwise(F.lit(V.PERMISSIONS_UPDATED)),
     )
     ok = checked.where(F.col("outcome") == V.PERMISSIONS_UPDATED)
@@ -284,8 +292,13 @@ def upsert_positions(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Ta
     """Create positions (``position_id`` NULL) or rename them, with unique names.
 
     ``requests`` may carry ``permissions``; when given, the position's grant
-    set is replaced (for new positions too).
+    set is replaced (for new positions too). A request with an unknown access
+    level changes nothing and claims no name.
     """
+    refused = None
+    if "permissions" in requests.columns:
+        refused = requests.where(_unknown_level()).select("request_id", "position_id", F.lit(V.POSITION_SAVE_FAILED).alias("outcome"))
+        requests = requests.where(~_unknown_level())
     outcomes, table = _upsert_names(
         tables.positions, requests.drop("permissions") if "permissions" in requests.columns else requests,
         "position_id", "position_name",
@@ -297,6 +310,7 @@ def upsert_positions(tables: Tables, requests: DataFrame) -> tuple[DataFrame, Ta
         done = outcomes.where(F.col("outcome").isin(V.POSITION_CREATED, V.POSITION_UPDATED)).select("request_id", "position_id")
         grant_requests = requests.select("request_id", "permissions").join(done, "request_id").where(F.col("permissions").isNotNull())
         _, new = replace_permissions(new, grant_requests)
+        outcomes = outcomes.unionByName(refused)
     return outcomes, new
 
 
@@ -307,10 +321,10 @@ def append_logs(tables: Tables, events: DataFrame, as_of) -> tuple[DataFrame, Ta
     """Add audit events; action and user are required.
 
     ``events``: request_id, action, user_id, details, and optionally
-    ``timestamp`` (defaults to ``as_of``). Accepted events get log ids above
+    ``timestamp`` (defaults to ``as_of``; None keeps null times). Accepted events get log ids above
     the stored maximum in request order.
     """
-    clock = F.lit(as_utc(as_of))
+    clock = F.lit(None if as_of is None else as_utc(as_of)).cast("timestamp")
     e = events if "timestamp" in events.columns else events.withColumn("timestamp", F.lit(None).cast("timestamp"))
     e = e.withColumn("action", _text("action"))
     checked = e.withColumn(
@@ -325,3 +339,23 @@ def append_logs(tables: Tables, events: DataFrame, as_of) -> tuple[DataFrame, Ta
     return outcomes, tables.with_tables(
         system_logs=append_rows(tables.system_logs, numbered.select("log_id", "action", "user_id", "timestamp", "details"))
     )
+
+
+def log_check_ins(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Log one CHECK_IN event per stored check-in; write the new audit log and return each request with its outcome."""
+    tables = load_tables(spark, folder)
+    bookings = tables.bookings.select("booking_id", F.col("employee_id").alias("user_id"))
+    events = (
+        tables.room_access_log.dropDuplicates(["access_log_id"])
+        .join(bookings, "booking_id", "left")
+        .select(
+            F.col("access_log_id").alias("request_id"), F.lit("CHECK_IN").alias("action"), "user_id",
+            F.col("access_time").alias("timestamp"), F.concat(F.lit('{"bookingId":'), F.col("booking_id").cast("string"), F.lit("}")).alias("details"),
+        )
+    )
+    outcomes, new = append_logs(tables, events, None)
+    target = publish(spark, {"log_outcomes": outcomes, "system_logs": new.system_logs}, out, purpose="log-check-ins")
+    written = read_published(spark, target, "log_outcomes")
+    return events.join(written, "request_id").select(
+        F.col("request_id").alias("access_log_id"), "outcome", "log_id", "action", "user_id", "timestamp", "details"
+    )
