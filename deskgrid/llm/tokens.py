@@ -55,7 +55,7 @@ class Encoder:
         the bytes of each token.
         """
         if single_spaced:
-            tokens = np.array(self.single_spaced.encode_ordinary(b"".join(pieces).decode()), np.uint16)
+            tokens = self.single_spaced.encode_to_numpy(b"".join(pieces).decode(), disallowed_special=()).astype(np.uint16)
             ends = np.searchsorted(np.cumsum(self.token_bytes[tokens]), np.cumsum([len(p) for p in pieces])) + 1
             sizes = np.diff(ends, prepend=0)
         else:
@@ -80,7 +80,7 @@ class Encoder:
         cut = np.concatenate([[True], space[1:] & ~space[:-1]])
         whole = np.zeros(len(data) + 1, bool)
         for text, end in zip(texts, ends, strict=True):
-            if WIDE_SPACE.search(text):
+            if not text.isascii() and WIDE_SPACE.search(text):
                 whole[end - len(text) : end] = True
         cut &= ~whole
         cut[0] = cut[ends] = True
@@ -88,7 +88,7 @@ class Encoder:
         pieces = pa.Array.from_buffers(
             pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
         ).dictionary_encode()
-        ids, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_pylist()
+        ids, distinct = pieces.indices.to_numpy(), pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         simple = np.zeros(len(distinct), bool)
         simple[ids] = (space[starts] & ~space[starts + (starts < len(data))] & ~whole[starts])[:-1]
         if len(self.rows) + len(distinct) > REMEMBERED:
@@ -97,7 +97,7 @@ class Encoder:
             new = [p for p, s in zip(distinct, simple.tolist(), strict=True) if s is kind and p not in self.rows]
             if new:
                 self.learn(new, kind)
-        rows = np.array([self.rows[p] for p in distinct])[ids]
+        rows = np.fromiter(map(self.rows.__getitem__, distinct), np.int64, len(distinct))[ids]
         n = self.sizes[rows]
         total = np.concatenate([[0], np.cumsum(n)])
         by_text = np.diff(total[np.searchsorted(starts, ends)], prepend=0)

@@ -59,7 +59,7 @@ class Words:
         offsets = pa.py_buffer(self.starts.astype(np.int32))
         array = pa.Array.from_buffers(pa.binary(), len(self.starts) - 1, [None, offsets, pa.py_buffer(self.data)])
         coded = array.dictionary_encode()
-        return coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        return coded.indices.to_numpy(), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
     def joined(self, begin: int, end: int) -> bytes:
         """Words ``begin`` to ``end`` (exclusive) joined by one space."""
