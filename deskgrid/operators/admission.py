@@ -14,28 +14,26 @@ room, Approved elsewhere. Only Approved acceptances block later requests,
 so VIP rooms, unknown rooms and disabled rooms never need ordering.
 
 Only check 4 depends on order, and only among requests of one normal,
-enabled room whose intervals chain together. Those requests are split into
-*islands*: maximal time spans of a room covered by at least one request.
-Coverage comes from a running sum of +1/-1 events aggregated per distinct
-(room, time), so the window runs over distinct times, not over requests,
-and a busy room costs no more than a quiet one with the same calendar. An
-island of one request is decided directly in Spark. Larger islands are
-hashed into a bounded number of groups for ``applyInPandas``; each call
-sweeps its islands one by one in ``request_id`` order, keeping the accepted
-intervals of the island in sorted arrays. Islands never overlap in time, so
-they are independent, and an island is never split across groups.
+enabled room. Each room's time is cut into *cells* in which about equally
+many requests start, and every cell is swept on its own in ``request_id``
+order. A request inside one cell is decided there, unless it overlaps an
+earlier one that is still open. A request that crosses cells is accepted
+once all of them find its time free. What stays open goes into another round, with the
+cells moved by half a cell. So a room that is booked around the clock is
+spread over many tasks, while quiet rooms are done after one round.
 """
 
 from __future__ import annotations
 
 import sys
 from bisect import bisect_left, bisect_right
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskgrid.session import ship_by_value
+from deskgrid.session import ensure_checkpoint_dir, ship_by_value
 from deskgrid.functions.vocabulary import (
     APPROVED,
     BOOKING_CREATED,
@@ -52,13 +50,28 @@ from deskgrid.functions.vocabulary import (
 )
 
 # Decision codes inside the sweep (turned into outcome text in Spark).
-ACCEPT, TAKEN, FAILED = "accept", "taken", "failed"
+ACCEPT, TAKEN, FAILED, OPEN = "accept", "taken", "failed", "open"
 
-DECISION_SCHEMA = "request_id long, decision string"
+# Requests that start in one cell.
+CELL = 10_000
 
 ship_by_value(sys.modules[__name__])
 
 
+def overlaps(starts: list[int], ends: list[int], s: int, e: int) -> bool:
+    """Whether ``s`` to ``e`` overlaps one of the disjoint, sorted segments."""
+    i = bisect_left(starts, e)
+    return i > 0 and ends[i - 1] > s
+
+
+def cover(starts: list[int], ends: list[int], s: int, e: int) -> None:
+    """Add ``s`` to ``e`` to the segments in place, merged with all that it overlaps or touches."""
+    i, j = bisect_left(ends, s), bisect_right(starts, e)
+    if i < j:
+        s, e = min(s, starts[i]), max(e, ends[j - 1])
+    starts[i:j], ends[i:j] = [s], [e]
+
+
 def sweep(
     rows: list[tuple[int, int, int, bool]],
     starts: list[int] | None = None,
@@ -66,46 +79,104 @@ def sweep(
 ) -> list[tuple[int, str]]:
     """Decide rows ``(request_id, start, end, employee_known)`` in id order.
 
-    ``starts``/``ends`` hold the accepted time as disjoint segments sorted by
-    start (so ends are sorted too); they are updated in place. A row is taken
-    when the segment with the greatest start before its end also ends after
-    its start. Accepted intervals that touch a segment are merged into it: a
-    half-open request overlaps a union of intervals exactly when it overlaps
-    one of them, so merging keeps every decision and shrinks the state of a
-    room booked back to back.
+    ``starts``/``ends`` hold the accepted time as disjoint, sorted segments
+    and are updated in place. A half-open request overlaps a union of
+    intervals exactly when it overlaps one of them, so merging touching
+    intervals keeps every decision and shrinks the state of a room booked
+    back to back.
     """
     starts = [] if starts is None else starts
     ends = [] if ends is None else ends
     out = []
     for request_id, s, e, known in sorted(rows, key=lambda r: r[0]):
-        i = bisect_left(starts, e)
-        if i > 0 and ends[i - 1] > s:
+        if overlaps(starts, ends, s, e):
             out.append((request_id, TAKEN))
         elif not known:
             out.append((request_id, FAILED))
         else:
-            j = bisect_right(starts, s)
-            starts.insert(j, s)
-            ends.insert(j, e)
-            if j + 1 < len(starts) and starts[j + 1] == ends[j]:
-                ends[j] = ends.pop(j + 1)
-                starts.pop(j + 1)
-            if j > 0 and ends[j - 1] == starts[j]:
-                ends[j - 1] = ends.pop(j)
-                starts.pop(j)
+            cover(starts, ends, s, e)
             out.append((request_id, ACCEPT))
     return out
 
 
-def _sweep_islands(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sweep every island in one group of islands independently."""
-    decided: list[tuple[int, str]] = []
-    for _, island in pdf.groupby(["room_id", "island"], sort=False):
-        rows = list(
-            zip(island["request_id"].tolist(), island["s"].tolist(), island["e"].tolist(), island["known"].tolist())
+def _sweep_cell(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Add what this cell can say of each request: ``decision``, OPEN while an earlier open one is in its way."""
+    pdf = pdf.sort_values("request_id")
+    accepted, waiting, decisions = ([], []), ([], []), []
+    for s, e, known, inside, earlier in zip(*(pdf[c].tolist() for c in ("s", "e", "known", "inside", "accepted")), strict=True):
+        if earlier:
+            decision = ACCEPT
+        elif overlaps(*accepted, s, e):
+            decision = TAKEN
+        elif overlaps(*waiting, s, e):
+            decision = OPEN
+        else:
+            decision = ACCEPT if known else FAILED
+        if known and decision != TAKEN:
+            cover(*(accepted if earlier or (inside and decision == ACCEPT) else waiting), s, e)
+        decisions.append(decision)
+    return pdf.assign(decision=decisions)[["request_id", "room_id", "s", "e", "known", "inside", "accepted", "decision"]]
+
+
+def in_cells(requests: DataFrame, size: int, shift: int) -> DataFrame:
+    """``requests(room_id, s, e, ...)`` once for each ``cell`` that they touch, and whether they are ``inside`` it.
+
+    The running count is over a room's distinct times, so it costs a busy
+    room no more than a quiet one with the same calendar.
+    """
+    bounds = F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("n")), F.struct(F.col("e").alias("t"), F.lit(0).alias("n")))
+    times = requests.select("room_id", F.inline(bounds)).groupBy("room_id", "t").agg(F.sum("n").alias("n"))
+    by_time = Window.partitionBy("room_id").orderBy("t")
+    before = F.coalesce(F.sum("n").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = times.withColumn("cell", F.floor((before + shift) / size)).withColumn("cell_before", F.lag("cell").over(by_time))
+    first = numbered.select("room_id", F.col("t").alias("s"), F.col("cell").alias("first"))
+    last = numbered.select("room_id", F.col("t").alias("e"), F.col("cell_before").alias("last"))
+    return (
+        requests.join(first, ["room_id", "s"])
+        .join(last, ["room_id", "e"])
+        .withColumn("inside", F.col("first") == F.col("last"))
+        .withColumn("cell", F.explode(F.sequence("first", "last")))
+        .drop("first", "last")
+    )
+
+
+def decide_in_order(requests: DataFrame, size: int = CELL) -> DataFrame:
+    """``(request_id, decision)`` for ``requests(request_id, room_id, s, e, known)`` of normal, enabled rooms.
+
+    Of several requests for exactly the same time, only the first by a known
+    employee can be accepted; later ones are TAKEN at once, whether it is
+    accepted or in the way of an accepted one itself. Each round decides at
+    least the first open request of every room, and usually nearly all. Rounds are checkpointed.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    requests = requests.checkpoint()
+    slot = ["room_id", "s", "e"]
+    first = requests.where("known").groupBy(slot).agg(F.min("request_id").alias("first"))
+    later = F.coalesce(F.col("request_id") > F.col("first"), F.lit(False))
+    marked = requests.join(first, slot, "left").withColumn("later", later).drop("first")
+    done = [marked.where("later").select("request_id", F.lit(TAKEN).alias("decision"))]
+    todo = marked.where("not later").drop("later").withColumn("accepted", F.lit(False))
+    columns = ["request_id", "room_id", "s", "e", "known", "inside", "accepted"]
+    schema = "request_id long, room_id long, s long, e long, known boolean, inside boolean, accepted boolean, decision string"
+    shift = 0
+    while True:
+        seen = in_cells(todo, size, shift).groupBy("room_id", "cell").applyInPandas(_sweep_cell, schema)
+        says = lambda decision: F.max(F.col("decision") == decision)
+        judged = (
+            seen.where("not accepted")
+            .groupBy(columns)
+            .agg(F.when(says(TAKEN), TAKEN).when(says(OPEN), OPEN).otherwise(F.max("decision")).alias("decision"))
+            .checkpoint()
+        )
+        done.append(judged.where(F.col("decision") != OPEN).select("request_id", "decision"))
+        if judged.where(F.col("decision") == OPEN).isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        # An accepted request that crosses cells has yet to be seen by those it blocks.
+        crossing = (F.col("decision") == ACCEPT) & ~F.col("inside")
+        todo = judged.where((F.col("decision") == OPEN) | crossing).select(
+            "request_id", *slot, "known", (F.col("decision") == ACCEPT).alias("accepted")
         )
-        decided.extend(sweep(rows))
-    return pd.DataFrame(decided, columns=["request_id", "decision"])
+        shift = size // 2 - shift
 
 
 def classify(requests: DataFrame, rooms: DataFrame, employees: DataFrame) -> DataFrame:
@@ -140,43 +211,20 @@ def classify(requests: DataFrame, rooms: DataFrame, employees: DataFrame) -> Dat
     return r.withColumn("static", static).withColumn("kind", kind).drop("_room_known", "_disabled", "_vip")
 
 
-def islands(participants: DataFrame) -> DataFrame:
-    """``participants`` with ``island``: id of the covered time span holding each request.
-
-    ``participants`` has ``room_id, s, e`` (microseconds, ``s < e``).
-    """
-    bounds = F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("e").alias("t"), F.lit(-1).alias("d"))))
-    events = (
-        participants.select("room_id", bounds.alias("ev"))
-        .groupBy("room_id", F.col("ev.t").alias("t"))
-        .agg(F.sum("ev.d").alias("d"))
-    )
-    by_time = Window.partitionBy("room_id").orderBy("t")
-    cover = events.withColumn("cover", F.sum("d").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    numbered = cover.withColumn(
-        "island",
-        F.coalesce(
-            F.sum(F.when(F.col("cover") == 0, 1).otherwise(0)).over(by_time.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("room_id", F.col("t").alias("s"), "island")
-    return participants.join(numbered, ["room_id", "s"])
-
-
 def decide(
     requests: DataFrame,
     rooms: DataFrame,
     employees: DataFrame,
     blocked: DataFrame | None = None,
-    groups: int | None = None,
+    cell: int = CELL,
 ) -> DataFrame:
     """``(request_id, outcome, booking_status, approval_status)`` for every request.
 
     ``requests`` has ``request_id, employee_id, room_id, start_time,
     end_time, clock``. ``blocked``, when given, is a DataFrame of request ids
     that already overlap stored Approved bookings and so fail check 4 first.
-    ``groups`` bounds the number of pandas groups for contested islands
-    (default: the session's shuffle partitions).
+    ``cell`` is the number of requests that start in one cell; it never
+    changes the result.
     """
     c = classify(requests, rooms, employees)
     if blocked is not None:
@@ -189,21 +237,7 @@ def decide(
     participants = c.where(F.col("static").isNull() & (F.col("kind") == "sweep")).select(
         "request_id", "room_id", F.unix_micros("start_time").alias("s"), F.unix_micros("end_time").alias("e"), "known"
     )
-    placed = islands(participants).withColumn(
-        "_size", F.count(F.lit(1)).over(Window.partitionBy("room_id", "island"))
-    )
-    single = placed.where(F.col("_size") == 1).select(
-        "request_id", F.when(F.col("known"), F.lit(ACCEPT)).otherwise(F.lit(FAILED)).alias("decision")
-    )
-    groups = int(groups or requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    swept = (
-        placed.where(F.col("_size") > 1)
-        .select("room_id", "island", "request_id", "s", "e", "known")
-        .withColumn("_group", F.pmod(F.xxhash64("room_id", "island"), F.lit(groups)))
-        .groupBy("_group")
-        .applyInPandas(_sweep_islands, DECISION_SCHEMA)
-    )
-    decisions = single.unionByName(swept)
+    decisions = decide_in_order(participants, cell)
     out = c.select("request_id", "static", "kind", "known").join(decisions, "request_id", "left").select(
         "request_id",
         F.when(F.col("static").isNotNull(), F.col("static"))

@@ -78,7 +78,25 @@ def test_matches_sequential_replay(spark, items, rnd):
                      "employee_id": emp, "clock": None if clock is None else BASE + dt.timedelta(minutes=30 * clock)})
     tb = tables(spark, rooms=ROOMS, employees=EMPLOYEES)
     got = {r["request_id"]: (r["outcome"], r["booking_status"], r["approval_status"])
-           for r in rows(decide(request_frame(spark, reqs), tb.rooms, tb.employees, groups=3))}
+           for r in rows(decide(request_frame(spark, reqs), tb.rooms, tb.employees, cell=4))}
+    assert got == replay(reqs, ROOMS, EMPLOYEES)
+
+
+def test_one_busy_room_is_decided_in_cells(spark):
+    """Made-up requests that cover one room without a gap, some in time order and some long."""
+    import random
+
+    rnd = random.Random(3)
+    reqs = []
+    for i in range(400):
+        start = i // 2 if i < 200 else rnd.randrange(200)
+        s = BASE + dt.timedelta(minutes=30 * start)
+        length = 60 if i % 97 == 5 else rnd.randint(1, 4)
+        reqs.append({"request_id": i, "room_id": 1, "start_time": s, "end_time": s + dt.timedelta(minutes=30 * length),
+                     "employee_id": rnd.choice([1, 2, 2, 9]), "clock": None})
+    tb = tables(spark, rooms=ROOMS, employees=EMPLOYEES)
+    got = {r["request_id"]: (r["outcome"], r["booking_status"], r["approval_status"])
+           for r in rows(decide(request_frame(spark, reqs), tb.rooms, tb.employees, cell=60))}
     assert got == replay(reqs, ROOMS, EMPLOYEES)
 
 
