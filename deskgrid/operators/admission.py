@@ -140,6 +140,11 @@ def in_cells(requests: DataFrame, size: int, shift: int) -> DataFrame:
     )
 
 
+def _sweep_cells(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sweep each cell of a group on its own."""
+    return pd.concat([_sweep_cell(cell) for _, cell in pdf.groupby(["room_id", "cell"], sort=False)])
+
+
 def decide_in_order(requests: DataFrame, size: int = CELL) -> DataFrame:
     """``(request_id, decision)`` for ``requests(request_id, room_id, s, e, known)`` of normal, enabled rooms.
 
@@ -158,9 +163,12 @@ def decide_in_order(requests: DataFrame, size: int = CELL) -> DataFrame:
     todo = marked.where("not later").drop("later").withColumn("accepted", F.lit(False))
     columns = ["request_id", "room_id", "s", "e", "known", "inside", "accepted"]
     schema = "request_id long, room_id long, s long, e long, known boolean, inside boolean, accepted boolean, decision string"
+    # Quiet rooms share a call; the number of groups grows with the requests, so that none gets too large.
+    groups = max(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), requests.count() // size)
+    group = F.pmod(F.xxhash64("room_id", "cell"), F.lit(groups)).alias("group")
     shift = 0
     while True:
-        seen = in_cells(todo, size, shift).groupBy("room_id", "cell").applyInPandas(_sweep_cell, schema)
+        seen = in_cells(todo, size, shift).groupBy(group).applyInPandas(_sweep_cells, schema)
         says = lambda decision: F.max(F.col("decision") == decision)
         judged = (
             seen.where("not accepted")
