@@ -83,7 +83,6 @@ ROOM_CREATED = "Room created successfully"
 ROOM_CREATE_FAILED = "Failed to create room"
 ROOM_UPDATED = "Room updated successfully"
 ROOM_UPDATE_FAILED = "Failed to update room"
-EMPLOYEE_FIELDS_REQUIRED = "Email and name are required"
 EMAIL_OR_USERNAME_TAKEN = "Email or username already exists"
 EMPLOYEE_CREATE_FAILED = "Failed to create employee"
 EMPLOYEE_CREATED = "Employee created successfully"
@@ -95,11 +94,13 @@ DEPARTMENT_NAME_TAKEN = "Department name already exists"
 DEPARTMENT_NOT_FOUND = "Department not found"
 DEPARTMENT_CREATED = "Department created successfully"
 DEPARTMENT_UPDATED = "Department updated successfully"
+DEPARTMENT_UPDATE_FAILED = "Failed to update department"
 POSITION_NAME_TAKEN = "Position name already exists"
 POSITION_NOT_FOUND = "Position not found"
 POSITION_CREATED = "Position created successfully"
 POSITION_UPDATED = "Position updated successfully"
 POSITION_SAVE_FAILED = "Failed to create position"
+POSITION_UPDATE_FAILED = "Failed to update position"
 INVALID_PERMISSIONS = "Invalid permissions format"
 PERMISSIONS_UPDATED = "Permissions updated successfully"
 PERMISSIONS_UPDATE_FAILED = "Failed to update permissions"

@@ -66,6 +66,17 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Requests for bulk changes, and the sign-in accounts.
+REQUEST_SCHEMAS: dict[str, str] = {
+    "employee_requests": "request_id long, request_type string, employee_id long, name string, email string, "
+    "phone_number string, department_id long, position_id long, username string, is_locked int, reason string",
+    "room_requests": "request_id long, room_id long, room_name string, building_id long, floor_number long, "
+    "capacity long, is_disabled int, amenities array<string>",
+    "org_requests": "request_id long, request_type string, department_id long, department_name string, position_id long, "
+    "position_name string, permissions array<struct<screen_name:string,access_level:string>>",
+    "user_credentials": "user_id long, employee_id long, username string, created_at timestamp, updated_at timestamp",
+}
+
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 # Primary-key columns of each table, in key order.

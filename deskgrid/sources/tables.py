@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from deskgrid.functions.vocabulary import LEGACY_APPROVAL_STATUSES
 from deskgrid.session import use_utc
-from deskgrid.sources.schemas import SCHEMAS, TABLE_NAMES, published_schema
+from deskgrid.sources.schemas import REQUEST_SCHEMAS, SCHEMAS, TABLE_NAMES, published_schema
 
 
 @dataclass(frozen=True)
@@ -98,6 +98,16 @@ def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Table
     return tables_from(spark, {name: read_table(spark, folder, name, fmt) for name in TABLE_NAMES})
 
 
+def read_requests(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of ``REQUEST_SCHEMAS`` with empty texts, and empty texts in lists, as NULL."""
+    df = spark.read.schema(REQUEST_SCHEMAS[name]).parquet(table_path(folder, name))
+    empty = {
+        "string": lambda c: F.nullif(F.col(c), F.lit("")),
+        "array<string>": lambda c: F.transform(c, lambda x: F.nullif(x, F.lit(""))),
+    }
+    return df.select(*[empty[kind](c).alias(c) if kind in empty else F.col(c) for c, kind in df.dtypes])
+
+
 def load_published(spark: SparkSession, folder: str) -> Tables:
     """Conformed tables from a folder written by ``write_tables``.
 

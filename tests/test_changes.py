@@ -81,20 +81,21 @@ def test_onboarding_and_employee_updates(spark):
     tb = tables(spark, **BASE)
     req = spark.createDataFrame(
         [(1, "dee", "d@x", None, 1, 3, None), (2, "eve", "d@x", None, 1, 3, None), (3, "fay", "a@x", None, 1, 3, None),
-         (4, "gus", "g@x", None, 9, 3, None), (5, None, "h@x", None, 1, 3, None)],
+         (4, "gus", "g@x", None, 9, 3, None), (5, None, "g@x", None, 1, 3, "gus"), (6, "hal", None, None, 1, 3, "gus")],
         "request_id long, name string, email string, phone_number string, department_id long, position_id long, username string",
     )
-    out, new, accounts = masterdata.onboard_employees(tb, req, "2025-01-01")
+    held = spark.createDataFrame([], "user_id long, employee_id long, username string, created_at timestamp, updated_at timestamp")
+    out, new, accounts = masterdata.onboard_employees(tb, held, req, "2025-01-01")
     got = {r["request_id"]: (r["outcome"], r["employee_id"]) for r in rows(out)}
     assert got == {1: (V.EMPLOYEE_CREATED, 4), 2: (V.EMAIL_OR_USERNAME_TAKEN, None), 3: (V.EMAIL_OR_USERNAME_TAKEN, None),
-                   4: (V.EMPLOYEE_CREATE_FAILED, None), 5: (V.EMPLOYEE_FIELDS_REQUIRED, None)}
-    assert [r["username"] for r in rows(accounts)] == ["d@x"]
+                   4: (V.EMPLOYEE_CREATE_FAILED, None), 5: (V.EMPLOYEE_CREATED, 5), 6: (V.EMAIL_OR_USERNAME_TAKEN, None)}
+    assert [(r["user_id"], r["employee_id"], r["username"]) for r in rows(accounts, ["user_id"])] == [(1, 4, None), (2, 5, "gus")]
     upd = spark.createDataFrame(
         [(1, 2, "ann", "b@x", None, None, None), (2, 2, "ann2", "a2@x", "1", 1, 1), (3, 8, "x", "x@x", None, None, None)],
         "request_id long, employee_id long, name string, email string, phone_number string, department_id long, position_id long",
     )
     out, newer = masterdata.update_employees(new, upd, "2025-01-02")
-    assert {r["request_id"]: r["outcome"] for r in rows(out)} == {1: V.EMAIL_OR_USERNAME_TAKEN, 2: V.EMPLOYEE_UPDATED, 3: V.EMPLOYEE_NOT_FOUND}
+    assert {r["request_id"]: r["outcome"] for r in rows(out)} == {1: V.EMPLOYEE_UPDATE_FAILED, 2: V.EMPLOYEE_UPDATED, 3: V.EMPLOYEE_NOT_FOUND}
     assert [(r["department_id"], r["position_id"]) for r in rows(newer.assignments) if r["employee_id"] == 2] == [(1, 1)]
 
 
