@@ -262,8 +262,9 @@ def upsert_departments(tables: Tables, requests: DataFrame) -> tuple[DataFrame,
 
 def _bad_grants() -> Column:
     """Whether ``permissions`` has a null member or a level that is none of the known ones (null is allowed)."""
-    level = lambda p: F.nullif(p["access_level"], F.lit(""))
-    return F.coalesce(F.exists("permissions", lambda p: p.isNull() | ~F.coalesce(level(p).isin(*V.ACCESS_LEVELS), F.lit(True))), F.lit(False))
+    levels = ["", *V.ACCESS_LEVELS]
+    wrong = F.exists("permissions", lambda p: p.isNull() | ~F.coalesce(p["access_level"].isin(levels), F.lit(True)))
+    return F.coalesce(wrong, F.lit(False))
 
 
 def _with_grants(stored: DataFrame, accepted: DataFrame) -> DataFrame:
