@@ -5,11 +5,17 @@ represented by its minimiser: the run of ``gram`` units in it with the
 smallest hash. Consecutive windows with the same minimiser travel as one
 string, to the bucket of the minimiser's hash, so equal windows always meet.
 Strings repeated within a chunk of documents travel once.
+
+A short phrase with ever different text around it gives one minimiser very
+many different strings. Such crowds are counted first and their strings cut
+into shorter ones, which go by more of the units that their windows share,
+and at last by the whole window. So no task needs to hold a crowd.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +25,17 @@ from pyspark.sql import functions as F
 
 from deskgrid.llm.words import CHUNK_BYTES, chunks, utf8
 
-# A string of windows: its document, first unit, windows, bytes, minimiser, and whether it repeats elsewhere.
+# A string of windows: its document, first unit, windows, bytes, key, and whether it repeats elsewhere.
 STRING = np.dtype([
     ("doc_id", "<i8"), ("text_key", "<i4"), ("start", "<i8"), ("windows", "<i4"), ("size", "<i4"), ("value", "<u4"), ("again", "?"),
 ])
 SPAN = np.dtype([("doc_id", "<i8"), ("text_key", "<i4"), ("begin", "<i8"), ("end", "<i8")])
 GROUP_BYTES = 1 << 20
+# Different strings that one task may match at once, and how many of them are counted in a sample.
+CROWD = 4096
+SAMPLE = 64
+# Text for each bucket, on average, in large inputs.
+BUCKET_BYTES = 32 << 20
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -45,26 +56,66 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     return scrambled(out)
 
 
-def strings_of(hashes: np.ndarray, text_of: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """First unit, number of windows and minimiser hash of each string, for all windows within one text."""
-    n = len(hashes) - window + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+@dataclass
+class Windows:
+    """All windows ``at`` that lie within one text, by first unit.
+
+    ``place`` is the first unit of the minimiser of the window at each unit, ``sums`` are running
+    sums of the runs' hashes, and ``runs`` is the number of runs in a window.
+    """
+
+    at: np.ndarray
+    place: np.ndarray
+    sums: np.ndarray
+    runs: int
+
+    @property
+    def widths(self) -> list[int]:
+        """The most windows in a string, from all that share a minimiser to single ones."""
+        return sorted({self.runs, (self.runs + 1) // 2, 1}, reverse=True)
+
+    def strings(self, at: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """First unit, number of windows, key and content hash of strings of up to ``width`` of the windows ``at``.
+
+        The key is a hash of units that all windows of the string share. They
+        are chosen by the minimiser's place in the window, so equal windows
+        have equal keys.
+        """
+        place = self.place[at]
+        core = place - (place - at) // width * width
+        first = np.flatnonzero((np.diff(at, prepend=-2) > 1) | (np.diff(core, prepend=-1) != 0))
+        start, core, windows = at[first], core[first], np.diff(np.append(first, len(at)))
+        key = self.sums[core + self.runs - width + 1] - self.sums[core]
+        content = self.sums[start + windows + self.runs - 1] - self.sums[start]
+        return start, windows, scrambled(key), scrambled(content)
+
+
+def windows_of(hashes: np.ndarray, first: np.ndarray, window: int, gram: int) -> Windows:
+    """The windows of texts that begin at the units ``first``, which ends with the number of units."""
+    gram = min(gram, window)
     values = grams(hashes, gram)
     # The hash's upper half, then the place: the smallest is the leftmost of the smallest.
     low = values & np.uint64(0xFFFFFFFF00000000) | np.arange(len(values), dtype=np.uint64)
-    width, wanted = 1, window - gram + 1
-    while width < wanted:
-        step = min(width, wanted - width)
+    width, runs = 1, window - gram + 1
+    while width < runs:
+        step = min(width, runs - width)
         low = np.minimum(low[:-step], low[step:])
         width += step
     place = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    inside = np.flatnonzero(text_of[:n] == text_of[window - 1 :])
-    if not len(inside):
-        return inside, inside, np.zeros(0, np.uint64)
-    new = (np.diff(inside) > 1) | (np.diff(place[inside]) != 0)
-    first = np.concatenate([[0], np.flatnonzero(new) + 1])
-    return inside[first], np.diff(np.append(first, len(inside))), values[place[inside[first]]]
+    text_of = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+    at = np.flatnonzero(text_of[: max(len(hashes) - window + 1, 0)] == text_of[window - 1 :])
+    return Windows(at, place, np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)]), runs)
+
+
+def strings_of(windows: Windows, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First unit, number of windows and key of strings that hold each window once; no key is ``crowded``, unless of single windows."""
+    at, found = windows.at, []
+    for width in windows.widths:
+        start, count, key, _ = windows.strings(at, width)
+        split = np.isin(key, crowded) & (width > 1)
+        found.append((start[~split], count[~split], key[~split]))
+        at = at[np.repeat(split, count)]
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
 def packed(strings: np.ndarray, texts: list[bytes]) -> bytes:
@@ -117,7 +168,7 @@ def spans_of(strings: np.ndarray, window: int) -> np.ndarray:
 
 
 def groups(blobs: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """The bucket's strings whose minimiser occurs more than once, those with the same one together."""
+    """The bucket's strings whose key occurs more than once, those with the same one together."""
     parts = [unpacked(blob) for blob in blobs]
     if not parts:
         return
@@ -137,27 +188,62 @@ def groups(blobs: list[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
             begin = stop
 
 
+def crowds(docs: DataFrame, window: int, gram: int, units: Callable, crowd: int) -> tuple[np.ndarray, int]:
+    """Keys shared by more than about ``crowd`` different strings, and the bytes of all texts.
+
+    Strings are sampled by their content, so copies count once.
+    """
+    rate = max(crowd // SAMPLE, 1)
+
+    def sample(batches):
+        for batch in chunks(batches):
+            texts = utf8(batch["text"])
+            hashes, first, _ = units(texts)
+            windows = windows_of(hashes, first, window, gram)
+            for width in windows.widths[:-1]:
+                _, _, key, content = windows.strings(windows.at, width)
+                chosen = content % np.uint64(rate) == 0
+                columns = [pa.array(key[chosen].view(np.int64)), pa.array(content[chosen].view(np.int64)), pa.nulls(int(chosen.sum()), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "content", "size"])
+            total = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([sum(map(len, texts))], pa.int64())]
+            yield pa.RecordBatch.from_arrays(total, ["key", "content", "size"])
+
+    different = docs.select("text").mapInArrow(sample, "key long, content long, size long").groupBy("key", "content").agg(F.sum("size").alias("size"))
+    counted = different.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    rows = counted.where((F.col("n") > crowd / rate) | F.col("key").isNull()).collect()
+    keys = np.array([r.key for r in rows if r.key is not None], np.int64).view(np.uint64)
+    return keys, sum(r.size for r in rows if r.key is None)
+
+
 def repeated_spans(
     docs: DataFrame,
     window: int,
-    cut: Callable[[list[bytes]], tuple[np.ndarray, ...]],
+    gram: int,
+    units: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, Callable]],
     match: Callable[[np.ndarray, list[bytes]], np.ndarray],
     keep_first: bool,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """``(doc_id, text_key, spans)`` of the repeated windows of ``docs(doc_id, text_key, text)``.
 
-    ``cut(texts)`` gives the strings of a chunk: text number, first unit in
-    the text, windows, minimiser, bytes. ``match`` gets strings that share
-    minimisers and returns the spans of their repeated windows.
+    ``units(texts)`` gives the units of a chunk: a hash of each, the first of
+    each text (and their number), and a function that returns the bytes from
+    some units to others. ``match`` gets strings that share keys and returns
+    the spans of their repeated windows. Counting the crowds reads ``docs``
+    once at the call.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded, size = crowds(docs, window, gram, units, crowd)
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
 
     def spread(batches):
         for batch in chunks(batches):
-            text, start, windows, value, texts = cut(utf8(batch["text"]))
+            hashes, first, cut = units(utf8(batch["text"]))
+            start, windows, value = strings_of(windows_of(hashes, first, window, gram), crowded)
+            text = np.searchsorted(first, start, side="right") - 1
+            texts = cut(start, start + windows + window - 1)
             strings = np.zeros(len(text), STRING)
             strings["doc_id"], strings["text_key"] = (batch[c].to_numpy()[text] for c in ("doc_id", "text_key"))
-            strings["start"], strings["windows"], strings["value"] = start, windows, value & np.uint64(0xFFFFFFFF)
+            strings["start"], strings["windows"], strings["value"] = start - first[text], windows, value & np.uint64(0xFFFFFFFF)
             strings["size"] = [len(t) for t in texts]
             bucket = ((value >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             rows = list(zip(*send(strings, texts, bucket, window, keep_first), strict=True))

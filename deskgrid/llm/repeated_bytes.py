@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from deskgrid.llm.minimisers import covered, read_spans, repeated_spans, spans_of, strings_of, with_spans
+from deskgrid.llm.minimisers import CROWD, covered, read_spans, repeated_spans, spans_of, with_spans
 from deskgrid.llm.repeated_passages import flagged_spans
 from deskgrid.llm.suffix_levels import SuffixLevels
 
@@ -15,15 +15,11 @@ GRAM = 12
 BATCH = 1 << 16
 
 
-def byte_strings(texts: list[bytes], window: int) -> tuple:
+def byte_units(texts: list[bytes]) -> tuple:
     data = b"".join(texts)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    first = np.cumsum(sizes) - sizes
-    text_of = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-    start, windows, value = strings_of(np.frombuffer(data, np.uint8).astype(np.uint64), text_of, window, min(GRAM, window))
-    text = text_of[start]
-    ends = (start + windows + window - 1).tolist()
-    return text, start - first[text], windows, value, [data[a:b] for a, b in zip(start.tolist(), ends, strict=True)]
+    first = np.cumsum([0] + [len(t) for t in texts])
+    cut = lambda begins, ends: [data[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+    return np.frombuffer(data, np.uint8).astype(np.uint64), first, cut
 
 
 def repeated_earlier(strings: np.ndarray, texts: list[bytes], window: int) -> np.ndarray:
@@ -56,7 +52,7 @@ def repeated_earlier(strings: np.ndarray, texts: list[bytes], window: int) -> np
     return np.concatenate([found, spans_of(copies, window)])
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row of ``docs(doc_id, text)``.
 
     Texts are UTF-8 bytes. Every byte is removed that a string of ``window``
@@ -64,10 +60,11 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     before in the same one; overlaps count. ``kept`` is the bytes left and
     ``n_spans`` the number of stretches removed. All is judged on the input.
     Null is empty, a null doc_id is -1 for the order. Rows that repeat a
-    doc_id and its text are one document; extra columns are ignored.
+    doc_id and its text are one document; extra columns are ignored. Of the
+    strings around one phrase, about ``crowd`` are compared in one task.
     """
     find = lambda rows: repeated_spans(
-        rows, window, lambda texts: byte_strings(texts, window), lambda s, t: repeated_earlier(s, t, window), keep_first=True
+        rows, window, GRAM, byte_units, lambda s, t: repeated_earlier(s, t, window), keep_first=True, crowd=crowd
     )
 
     def run(batches):

@@ -7,21 +7,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh64_intdigest
 
-from deskgrid.llm.minimisers import covered, grams, read_spans, repeated_spans, spans_of, strings_of, with_spans
+from deskgrid.llm.minimisers import CROWD, covered, grams, read_spans, repeated_spans, spans_of, with_spans
 from deskgrid.llm.words import split_words
 
 WINDOW = 35
 GRAM = 3
 
 
-def word_strings(texts: list[bytes], window: int) -> tuple:
+def word_units(texts: list[bytes]) -> tuple:
     words = split_words(texts)
     ids, distinct = words.encode()
     hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))[ids]
-    start, windows, value = strings_of(hashes, words.text_of, window, min(GRAM, window))
-    text = words.text_of[start]
-    ends = (words.starts[start + windows + window - 1] - 1).tolist()
-    return text, start - words.first[text], windows, value, [words.data[a:b] for a, b in zip(words.starts[start].tolist(), ends, strict=True)]
+    cut = lambda begins, ends: [words.data[a:b] for a, b in zip(words.starts[begins].tolist(), (words.starts[ends] - 1).tolist(), strict=True)]
+    return hashes, words.first, cut
 
 
 def repeated_windows(strings: np.ndarray, texts: list[bytes], window: int) -> np.ndarray:
@@ -68,17 +66,18 @@ def flagged_spans(strings, number, begins, counts, flagged, window) -> np.ndarra
     return spans_of(pieces, window)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, crowd: int = CROWD) -> DataFrame:
     """``(doc_id, n_words, n_removed, text)`` for every row of ``docs(doc_id, text)``.
 
     Every word covered by ``window`` consecutive words that also start
     anywhere else, in the same document or another, is removed; ``text`` is
     the others joined by a space. All windows are judged on the input. Null
     and empty texts have no words. Repeated rows repeat each other's words.
-    Extra columns are ignored.
+    Extra columns are ignored. Of the strings around one phrase, about
+    ``crowd`` are compared in one task.
     """
     find = lambda rows: repeated_spans(
-        rows, window, lambda texts: word_strings(texts, window), lambda s, t: repeated_windows(s, t, window), keep_first=False
+        rows, window, GRAM, word_units, lambda s, t: repeated_windows(s, t, window), keep_first=False, crowd=crowd
     )
 
     def run(batches):

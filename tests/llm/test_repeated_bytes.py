@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from deskgrid.llm import repeated_bytes
-from deskgrid.llm.minimisers import grams
+from deskgrid.llm.minimisers import grams, repeated_spans
 from deskgrid.llm.suffix_levels import SuffixLevels
 
 
@@ -67,3 +67,23 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(1, "abcd"), (1, "abcd"), (1, "xyz"), (2, "_abcd"), (None, "uvw")]
     got = sorted(bytes(r.kept) for r in repeated_bytes.remove_repeated_bytes(spark.createDataFrame(rows, schema), 3).collect())
     assert got == [b"_", b"abcd", b"abcd", b"uvw", b"xyz"]
+
+
+def test_a_phrase_with_different_text_around_it_is_shared_out(spark):
+    """No call gets all strings around the phrase, and what is found stays the same."""
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    phrases = ["a common phrase.", "one that is nearly as long as a window"]
+    texts = [letters(50) + phrases[i % 2] + letters(50) for i in range(300)]
+    texts += [t[20:100] for t in texts[:40]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    result = repeated_bytes.remove_repeated_bytes(docs, 40, crowd=20).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in result} == dict(enumerate(plain(texts, 40)))
+
+    def match(strings, found):
+        for value in np.unique(strings["value"]):
+            assert len({t for t, v in zip(found, strings["value"], strict=True) if v == value}) <= 20
+        return repeated_bytes.repeated_earlier(strings, found, 40)
+
+    keyed = docs.selectExpr("doc_id", "0 as text_key", "text")
+    assert repeated_spans(keyed, 40, 12, repeated_bytes.byte_units, match, keep_first=True, crowd=20).count() > 0
