@@ -22,8 +22,10 @@ MIN_LENGTH = 7
 MIN_COUNT = 2
 # How many times as common a spelling must be to stand for another.
 RATIO = 10
-# Pieces of longer words that may share one text and place before the rest of the words must agree too.
+# Words that may have one chunk in common before the rest of the words must agree too.
 CROWD = 100
+# Keys of such chunks that are sent to every executor (some 16 MB); more are joined by a shuffle.
+BROADCAST_KEYS = 500_000
 
 
 def letter_runs(docs: DataFrame) -> DataFrame:
@@ -38,16 +40,20 @@ def word_counts(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int =
     return long.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
-def _pieces(size: Column, places: Column) -> Column:
-    """Structs of what a word holds at ``places``, where it begins, and the ``rest`` of the word."""
-    return F.transform(
-        places,
-        lambda at: F.struct(
-            F.substring("word", at, size).alias("piece"),
-            at.cast("int").alias("place"),
-            F.concat(F.substring("word", F.lit(1), at - 1), F.substring("word", at + size, F.length("word"))).alias("rest"),
-        ),
-    )
+def _half(n: Column) -> Column:
+    """The length of both chunks of a word of ``n`` letters."""
+    return F.floor(n / 2).cast("int")
+
+
+def _keyed(pieces: DataFrame) -> DataFrame:
+    """``(word, key, rest)`` of ``pieces(word, n, chunk_place, place)``.
+
+    ``key`` tells the piece of ``word`` at ``place``, the length ``n`` of the
+    word that has it as a chunk, and where; ``rest`` is what else there is.
+    """
+    size, at = _half(F.col("n")), F.col("place")
+    rest = F.concat(F.substring("word", F.lit(1), at - 1), F.substring("word", at + size, F.length("word")))
+    return pieces.select("word", F.xxhash64("n", "chunk_place", F.substring("word", at, size)).alias("key"), rest.alias("rest"))
 
 
 def _shortened(rest: Column) -> Column:
@@ -61,27 +67,30 @@ def near_pairs(words: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     Words need two letters at least. ``crowd`` changes the work, never the result.
     """
+    ensure_checkpoint_dir(words.sparkSession)
     length = F.length("word")
-    half = lambda n: F.floor(n / 2).cast("int")
-    # The chunks of a word of n letters, as long as floor(n / 2), are its beginning and its end.
-    ends = F.array(F.lit(1), length - half(length) + 1)
-    chunks = words.select(F.col("word"), length.alias("n"), F.inline(_pieces(half(length), ends))).select(
-        "word", "n", "piece", "rest", F.explode(F.sequence(F.col("place") - 1, F.col("place") + 1)).alias("place")
+    chunk_places = lambda n: F.array(F.lit(1), n - _half(n) + 1)
+    chunks = _keyed(
+        words.select("word", length.alias("n"), F.explode(chunk_places(length)).alias("chunk_place")).withColumn("place", F.col("chunk_place"))
     )
-    # A word can be the longer one of a pair with words of its own length, or one less.
-    longer = words.select("word", F.explode(F.array(length, length - 1)).alias("n"))
-    size = half(F.col("n"))
-    grams = longer.select("word", "n", F.inline(_pieces(size, F.sequence(F.lit(1), length - size + 1))))
-
-    key = ["n", "piece", "place"]
-    crowded = grams.groupBy(key).count().where(F.col("count") > crowd).select(*key, F.lit(True).alias("crowded"))
-    keyed = lambda side: side.join(crowded, key, "left").select(
-        "word", *key, F.explode(F.when(F.col("crowded"), _shortened(F.col("rest"))).otherwise(F.array(F.lit("")))).alias("also")
+    # The shorter word of a pair has as many letters as the longer one, or one less. Pieces further
+    # than one place from a chunk's place can't match it and aren't made.
+    shorter = words.select("word", F.explode(F.array(length, length - 1)).alias("n"))
+    aligned = shorter.select("*", F.explode(chunk_places(F.col("n"))).alias("chunk_place"))
+    grams = _keyed(
+        aligned.select("*", F.explode(F.sequence(F.col("chunk_place") - 1, F.col("chunk_place") + 1)).alias("place"))
+        .where((F.col("place") >= 1) & (F.col("place") + _half(F.col("n")) <= length + 1))
     )
-    met = keyed(chunks).join(keyed(grams).withColumnRenamed("word", "near"), [*key, "also"])
-    same_length = F.length("near") == F.col("n")
-    apart = met.where((~same_length | (F.col("word") < F.col("near"))) & (F.levenshtein("word", "near", 1) == 1))
-    return apart.select("word", "near").distinct()
+
+    crowded = chunks.groupBy("key").count().where(F.col("count") > crowd).select("key", F.lit(True).alias("crowded")).checkpoint()
+    if crowded.count() <= BROADCAST_KEYS:
+        crowded = F.broadcast(crowded)
+    also = F.transform(_shortened(F.col("rest")), lambda part: F.xxhash64("key", part))
+    keys = F.explode(F.when(F.col("crowded"), also).otherwise(F.array("key")))
+    spread = lambda side: side.join(crowded, "key", "left").select("word", keys.alias("key"))
+    met = spread(chunks).join(spread(grams).withColumnRenamed("word", "near"), "key")
+    ordered = (length < F.length("near")) | ((length == F.length("near")) & (F.col("word") < F.col("near")))
+    return met.where(ordered & (F.levenshtein("word", "near", 1) == 1)).select("word", "near").distinct()
 
 
 def common_spellings(counts: DataFrame, ratio: int = RATIO, crowd: int = CROWD) -> DataFrame:
