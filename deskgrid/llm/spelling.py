@@ -3,7 +3,7 @@
 Halves of a word are two chunks that do not overlap, so one edit leaves at
 least one of them whole. The other word then holds it too, moved by one
 place at most. So of two words, the shorter gives its two chunks, the
-longer all its pieces of such a length with their places, and the words
+longer all its pieces of such a length near those places, and the words
 that meet are compared. Common beginnings and endings bring very many words
 together; there the rest of the words, with each letter left out in turn,
 has to agree as well, which is so for any two words one edit apart.
