@@ -27,12 +27,14 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskgrid.operators.running import with_sums_before
 from deskgrid.session import ensure_checkpoint_dir, ship_by_value
 from deskgrid.functions.vocabulary import (
     APPROVED,
@@ -115,20 +117,21 @@ def _sweep_cell(pdf: pd.DataFrame) -> pd.DataFrame:
         if known and decision != TAKEN:
             cover(*(accepted if earlier or (inside and decision == ACCEPT) else waiting), s, e)
         decisions.append(decision)
-    return pdf.assign(decision=decisions)[["request_id", "room_id", "s", "e", "known", "inside", "accepted", "decision"]]
+    return pdf.assign(decision=decisions)[["request_id", "room_id", "s", "e", "known", "accepted", "inside", "decision"]]
 
 
 def in_cells(requests: DataFrame, size: int, shift: int) -> DataFrame:
     """``requests(room_id, s, e, ...)`` once for each ``cell`` that they touch, and whether they are ``inside`` it.
 
-    The running count is over a room's distinct times, so it costs a busy
-    room no more than a quiet one with the same calendar.
+    Starts are counted over a room's distinct times, so a busy room costs no
+    more than a quiet one with the same calendar.
     """
     bounds = F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("n")), F.struct(F.col("e").alias("t"), F.lit(0).alias("n")))
     times = requests.select("room_id", F.inline(bounds)).groupBy("room_id", "t").agg(F.sum("n").alias("n"))
-    by_time = Window.partitionBy("room_id").orderBy("t")
-    before = F.coalesce(F.sum("n").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    numbered = times.withColumn("cell", F.floor((before + shift) / size)).withColumn("cell_before", F.lag("cell").over(by_time))
+    cell_of = lambda before: F.floor((before + shift) / size)
+    numbered = with_sums_before(times, "room_id", "t", ["n"]).select(
+        "room_id", "t", cell_of(F.col("n_before")).alias("cell"), cell_of(F.col("n_before") - F.col("n_last")).alias("cell_before")
+    )
     first = numbered.select("room_id", F.col("t").alias("s"), F.col("cell").alias("first"))
     last = numbered.select("room_id", F.col("t").alias("e"), F.col("cell_before").alias("last"))
     return (
@@ -145,30 +148,23 @@ def _sweep_cells(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([_sweep_cell(cell) for _, cell in pdf.groupby(["room_id", "cell"], sort=False)])
 
 
-def decide_in_order(requests: DataFrame, size: int = CELL) -> DataFrame:
-    """``(request_id, decision)`` for ``requests(request_id, room_id, s, e, known)`` of normal, enabled rooms.
+def in_rounds(todo: DataFrame, sweep_cells: Callable[[pd.DataFrame], pd.DataFrame], size: int) -> DataFrame:
+    """``(request_id, decision)`` of ``todo(request_id, room_id, s, e, known, ...)``, as ``sweep_cells`` decides in cells.
 
-    Of several requests for exactly the same time, only the first by a known
-    employee can be accepted; later ones are TAKEN at once, whether it is
-    accepted or in the way of an accepted one itself. Each round decides at
-    least the first open request of every room, and usually nearly all. Rounds are checkpointed.
+    ``sweep_cells`` gets whole cells, with ``inside`` and ``accepted``, and
+    returns their rows with a ``decision``. Each round decides at least the
+    first open request of every room, and usually nearly all. Rounds are checkpointed.
     """
-    ensure_checkpoint_dir(requests.sparkSession)
-    requests = requests.checkpoint()
-    slot = ["room_id", "s", "e"]
-    first = requests.where("known").groupBy(slot).agg(F.min("request_id").alias("first"))
-    later = F.coalesce(F.col("request_id") > F.col("first"), F.lit(False))
-    marked = requests.join(first, slot, "left").withColumn("later", later).drop("first")
-    done = [marked.where("later").select("request_id", F.lit(TAKEN).alias("decision"))]
-    todo = marked.where("not later").drop("later").withColumn("accepted", F.lit(False))
-    columns = ["request_id", "room_id", "s", "e", "known", "inside", "accepted"]
-    schema = "request_id long, room_id long, s long, e long, known boolean, inside boolean, accepted boolean, decision string"
+    given = todo.columns
+    todo = todo.withColumn("accepted", F.lit(False))
+    columns = [*given, "accepted", "inside"]
+    schema = ", ".join(f"{name} {kind}" for name, kind in todo.dtypes) + ", inside boolean, decision string"
     # Quiet rooms share a call; the number of groups grows with the requests, so that none gets too large.
-    groups = max(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")), requests.count() // size)
+    groups = max(int(todo.sparkSession.conf.get("spark.sql.shuffle.partitions")), todo.count() // size)
     group = F.pmod(F.xxhash64("room_id", "cell"), F.lit(groups)).alias("group")
-    shift = 0
+    done, shift = [], 0
     while True:
-        seen = in_cells(todo, size, shift).groupBy(group).applyInPandas(_sweep_cells, schema)
+        seen = in_cells(todo, size, shift).groupBy(group).applyInPandas(sweep_cells, schema)
         says = lambda decision: F.max(F.col("decision") == decision)
         judged = (
             seen.where("not accepted")
@@ -181,12 +177,27 @@ def decide_in_order(requests: DataFrame, size: int = CELL) -> DataFrame:
             return reduce(DataFrame.unionByName, done)
         # An accepted request that crosses cells has yet to be seen by those it blocks.
         crossing = (F.col("decision") == ACCEPT) & ~F.col("inside")
-        todo = judged.where((F.col("decision") == OPEN) | crossing).select(
-            "request_id", *slot, "known", (F.col("decision") == ACCEPT).alias("accepted")
-        )
+        todo = judged.where((F.col("decision") == OPEN) | crossing).select(*given, (F.col("decision") == ACCEPT).alias("accepted"))
         shift = size // 2 - shift
 
 
+def decide_in_order(requests: DataFrame, size: int = CELL) -> DataFrame:
+    """``(request_id, decision)`` for ``requests(request_id, room_id, s, e, known)`` of normal, enabled rooms.
+
+    Of several requests for exactly the same time, only the first by a known
+    employee can be accepted; later ones are TAKEN at once, whether it is
+    accepted or in the way of an accepted one itself.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    requests = requests.checkpoint()
+    slot = ["room_id", "s", "e"]
+    first = requests.where("known").groupBy(slot).agg(F.min("request_id").alias("first"))
+    later = F.coalesce(F.col("request_id") > F.col("first"), F.lit(False))
+    marked = requests.join(first, slot, "left").withColumn("later", later).drop("first")
+    decided = in_rounds(marked.where("not later").select("request_id", *slot, "known"), _sweep_cells, size)
+    return decided.unionByName(marked.where("later").select("request_id", F.lit(TAKEN).alias("decision")))
+
+
 def classify(requests: DataFrame, rooms: DataFrame, employees: DataFrame) -> DataFrame:
     """Requests with the order-free checks applied.
 
