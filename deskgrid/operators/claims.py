@@ -68,3 +68,29 @@ def settle_claims(requests: DataFrame, stored: DataFrame) -> DataFrame:
         if after.where("accepted <> before").isEmpty():
             return after.select("request_id", "accepted", F.coalesce("taken", F.array().cast("array<string>")).alias("taken"))
         state = after.drop("before", "taken")
+
+
+def first_come(rows: DataFrame, order: str, values: list[str]) -> DataFrame:
+    """The ``rows`` that get all their values when they are taken in ``order`` and each value goes to one row.
+
+    A row that lacks one of its values takes none, so the others stay free.
+    NULL is no value. ``order`` is distinct and may be a struct. Each round
+    settles every row that is first for all its values, and those that it
+    shuts out; one round is enough where rows have one value each.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    waiting = rows.select(order, *values).checkpoint()
+    got = waiting.where("false")
+    while not waiting.isEmpty():
+        ranked, first_for_all = waiting, F.lit(True)
+        for value in values:
+            first = waiting.where(F.col(value).isNotNull()).groupBy(value).agg(F.min(order).alias(f"first {value}"))
+            ranked = ranked.join(first, value, "left")
+            first_for_all &= F.col(value).isNull() | (F.col(order) == F.col(f"first {value}"))
+        settled = ranked.where(first_for_all).select(order, *values).checkpoint()
+        got = got.unionByName(settled)
+        waiting = waiting.join(settled, order, "left_anti")
+        for value in values:
+            waiting = waiting.join(settled.select(value), value, "left_anti")
+        waiting = waiting.checkpoint()
+    return got

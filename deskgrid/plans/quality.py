@@ -10,11 +10,12 @@ every rule except the primary key.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from deskgrid.functions.vocabulary import ACCESS_LEVELS, APPROVAL_STATUSES, BOOKING_STATUSES
 from deskgrid.sources.schemas import PRIMARY_KEYS, SCHEMAS
@@ -61,11 +62,15 @@ LENGTHS: dict[str, dict[str, int]] = {
 
 def key_text(table: str) -> Column:
     """The row's primary-key values as text joined by ``|``."""
+    return values_text(PRIMARY_KEYS[table], SCHEMAS[table])
+
+
+def values_text(names: Iterable[str], schema: StructType) -> Column:
+    """Values as text joined by ``|``; NULL reads as empty text."""
     parts = []
-    for name in PRIMARY_KEYS[table]:
-        dtype = SCHEMAS[table][name].dataType
+    for name in names:
         c = F.col(name)
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss") if isinstance(dtype, TimestampType) else c.cast("string")
+        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss") if isinstance(schema[name].dataType, TimestampType) else c.cast("string")
         parts.append(F.coalesce(text, F.lit("")))
     return F.concat_ws("|", *parts)
 
@@ -97,14 +102,19 @@ def audit_constraints(tables: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, found).distinct()
 
 
-def _row_rules(df: DataFrame, table: str) -> DataFrame:
-    """Check and length rules of one table in a single pass over it."""
+def broken_rules(checks: list[tuple[str, tuple]], lengths: dict[str, int]) -> Column:
+    """The names of the check and length rules that a row breaks, as an array."""
     named: list[Column] = []
-    for col, allowed in CHECKS.get(table, []):
+    for col, allowed in checks:
         named.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*allowed), F.lit(f"check:{col}")))
-    for col, limit in LENGTHS.get(table, {}).items():
+    for col, limit in lengths.items():
         named.append(F.when(F.char_length(col) > F.lit(limit), F.lit(f"length:{col}")))
-    broken = F.filter(F.array(*named), lambda rule: rule.isNotNull())
+    return F.array_compact(F.array(*named).cast("array<string>"))
+
+
+def _row_rules(df: DataFrame, table: str) -> DataFrame:
+    """Check and length rules of one table in a single pass over it."""
+    broken = broken_rules(CHECKS.get(table, []), LENGTHS.get(table, {}))
     return df.select(
         F.lit(table).alias("table_name"), F.explode(broken).alias("rule"), key_text(table).alias("key")
     )

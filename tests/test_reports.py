@@ -69,10 +69,11 @@ def test_rates_round_half_up_exactly(spark):
     assert [r[0] for r in df.select(pct(F.col("a"), F.col("b"))).collect()] == [100.5, None, 12.5, 66.67]
 
 
-def test_range_longer_than_a_year_is_refused(spark):
+def test_ranges_that_end_before_they_begin_and_unknown_months_are_refused(spark):
     tb = tables(spark)
+    assert reports.room_usage(tb, "2023-01-01", "2025-01-01").collect() == []
     with pytest.raises(ValueError):
-        reports.room_usage(tb, "2024-01-01", "2025-01-01")
+        reports.room_usage(tb, "2025-01-01", "2024-01-01")
     with pytest.raises(ValueError):
         reports.daily_room_usage(tb, 13, 2024)
 
