@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deskgrid.llm.rows import KEY, row_key, rows_with
 from deskgrid.session import ensure_checkpoint_dir
 
 WEIGHTS = (5, 2, 1)
@@ -95,22 +96,29 @@ def schedule(spark: SparkSession, targets: DataFrame, block: int = BLOCK) -> Dat
     return before_each(numbered, "", "turn", "slot").drop("part")
 
 
-def mix(docs: DataFrame, seed: int = 1, block: int = BLOCK, repeats: int = REPEATS, **options) -> DataFrame:
+def mix(docs: DataFrame, **options) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)`` for every row of ``docs(doc_id, text, source)``.
 
     ``taken`` counts the words that the mix takes from the document, repeats
     included, at most ``repeats`` times ``size``. Null and empty texts have
     size 0 and are never taken. Repeated rows are documents of their own.
-    The result depends on the rows and ``seed`` only.
+    The result depends on the rows and the seed only.
     """
+    return taken_words(docs, **options).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def taken_words(docs: DataFrame, seed: int = 1, block: int = BLOCK, repeats: int = REPEATS, **options) -> DataFrame:
+    """The rows of ``mix``, with the key that tells documents apart."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     place = F.xxhash64("doc_id", F.lit(seed))
-    sizes = docs.select("doc_id", "source", word_count().alias("size"), place.alias("place")).checkpoint()
+    sizes = docs.select(
+        "doc_id", "source", word_count().alias("size"), place.alias("place"), *row_key("text", "source")
+    ).checkpoint()
     targets = source_targets(sizes, repeats=repeats, **options).checkpoint()
     known = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop("source")
     spread = known.withColumn("part", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * PARTS))
-    placed = before_each(spread, "size", "start", "place", "doc_id", "size").where("size > 0")
+    placed = before_each(spread, "size", "start", "place", "doc_id", "size", "row_hash").where("size > 0")
 
     blocks = F.ceil(F.col("source_size") / block)
     takes = (
@@ -121,25 +129,41 @@ def mix(docs: DataFrame, seed: int = 1, block: int = BLOCK, repeats: int = REPEA
         .agg(F.count("*").alias("times"))
     )
     end = F.col("start") + F.col("size")
-    row = ["doc_id", "size", "source_no", "start"]
+    row = ["doc_id", "size", "source_no", "start", *KEY]
     pieces = placed.select(*row, F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block"))
     inside = F.least(end, (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
     taken = pieces.join(takes, ["source_no", "block"], "left").groupBy(*row).agg(
         F.sum(inside * F.coalesce("times", F.lit(0))).cast("long").alias("taken")
     )
-    result = ["doc_id", "size", "source_size", "target", "taken"]
+    result = ["doc_id", "size", "source_size", "target", "taken", *KEY]
     return taken.join(targets, "source_no").select(result).unionByName(
         known.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(result)
     )
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` up to its ``n``-th word."""
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix takes them: each document as many times as its words are taken, to the nearest whole."""
-    times = mix(docs, **options).where("taken > 0").groupBy("doc_id").agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("mix_times")
+    """``docs`` as the mix takes them, with all their columns.
+
+    A document comes as often as all its words are taken; if its first words
+    are taken once more, these come as a shorter text. So each source has
+    exactly the words that ``mix`` takes from it. Documents of which nothing
+    is taken, as those without words, are left out. Rows without doc_id are documents like
+    others; rows equal in doc_id, text and source are taken together.
+    """
+    taken = taken_words(docs, **options).where("taken > 0").groupBy(KEY).agg(F.sum("taken").alias("taken"), F.first("size").alias("size"))
+    whole = F.call_function("div", F.col("taken"), F.col("size"))
+    more = F.col("taken") % F.col("size")
+    turns = rows_with(docs, taken, "text", "source").withColumn("whole", whole).withColumn(
+        "turn", F.explode(F.sequence(F.lit(1).cast("long"), whole + F.when(more > 0, 1).otherwise(0)))
     )
-    repeated = docs.join(times.where("mix_times > 0"), "doc_id").withColumn("mix_time", F.explode(F.sequence(F.lit(1), "mix_times")))
-    return repeated.select(docs.columns)
+    text = F.when(F.col("turn") > F.col("whole"), first_words(F.col("doc.text"), more)).otherwise(F.col("doc.text"))
+    return turns.withColumn("doc", F.col("doc").withField("text", text)).select("doc.*")
 
 
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:

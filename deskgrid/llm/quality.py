@@ -110,6 +110,11 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def to_learn(labels: DataFrame) -> DataFrame:
+    """``(doc_id, label)`` of ``labels(doc_id, quality)``, without the held-out third."""
+    return labels.select(F.col("doc_id").cast("long"), F.col("quality").alias("label")).where(~held_out())
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs(doc_id, text)``.
 
@@ -121,8 +126,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINK
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = statistics_of(docs).checkpoint()
-    to_learn = labels.select(F.col("doc_id").cast("long"), F.col("quality").alias("label")).where(~held_out())
-    model = fit(known.join(to_learn, "doc_id"), shrinkage)
+    model = fit(known.join(to_learn(labels), "doc_id"), shrinkage)
 
     def run(batches):
         for batch in batches:
@@ -135,10 +139,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINK
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without those predicted to be of quality 0, with all their columns."""
-    rejected = quality_scores(docs, labels, **options).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def keep_good(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """``docs`` without the rows predicted to be of quality 0, with all their columns.
+
+    The classifier is that of ``quality_scores``. Each row is judged by its
+    own text, whatever its doc_id: null and repeated ids are kept or go like
+    any others. Texts are read once to learn and once to judge, and never shuffled.
+    """
+    model = fit(statistics_of(docs).join(to_learn(labels), "doc_id"), shrinkage)
+
+    def run(batches):
+        for batch in chunks(batches):
+            scores = model.scores(text_statistics(utf8(batch["text"]))) if model else np.full(batch.num_rows, 0.5)
+            yield batch.filter(pa.array(scores >= 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

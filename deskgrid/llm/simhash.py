@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from deskgrid.llm.components import components
+from deskgrid.llm.rows import row_key, rows_with
 from deskgrid.llm.words import LOWER, chunks, split_words, utf8
 from deskgrid.session import ensure_checkpoint_dir
 
@@ -38,17 +39,21 @@ def text_fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint long)``; a text without words (null, empty, white space) has fingerprint zero."""
+def fingerprints(docs: DataFrame, shingle: int = 3, row: Column | None = None) -> DataFrame:
+    """``(doc_id, fingerprint long)``; a text without words (null, empty, white space) has fingerprint zero.
+
+    With ``row``, that column comes along.
+    """
 
     def run(batches):
         for batch in chunks(batches):
             values = text_fingerprints(utf8(batch["text"]), shingle).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values)], ["doc_id", "fingerprint"])
+            given = batch.drop_columns(["text"])
+            yield pa.RecordBatch.from_arrays([*given.columns, pa.array(values)], [*given.schema.names, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long"
-    )
+    given = docs.select(F.col("doc_id").cast("long"), *([] if row is None else [row.alias("row")]), F.col("text").cast("string"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in given.drop("text").dtypes)
+    return given.mapInArrow(run, f"{schema}, fingerprint long")
 
 
 def block_masks(blocks: int, distance: int) -> list[int]:
@@ -134,10 +139,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, blocks
     )
 
 
-def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without near duplicates: the smallest doc_id of each component stays, with all its columns."""
-    kept = near_duplicates(docs, **options).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3, **options) -> DataFrame:
+    """``docs`` without near duplicates: one row of each group of linked texts stays, with all its columns.
+
+    It is the row with the smallest doc_id; a null doc_id comes last, and of
+    rows with equal ids and different texts, any fixed one. Rows equal in
+    doc_id and text count as one.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle, F.struct(*row_key("text"))).checkpoint()
+    classes = prints.groupBy("fingerprint").agg(F.min("row").alias("row"))
+    links = close_links(classes.select(F.col("fingerprint").alias("id"), "fingerprint"), distance, **options)
+    linked = components(links).withColumnRenamed("id", "fingerprint")
+    groups = classes.join(linked, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+    return rows_with(docs, groups.agg(F.min("row").alias("row")).select("row.*"), "text").select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

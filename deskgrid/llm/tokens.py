@@ -65,8 +65,8 @@ class Encoder:
         self.rows.update(zip(pieces, range(len(self.sizes), len(self.sizes) + len(pieces)), strict=True))
         self.flat, self.sizes = np.concatenate([self.flat, tokens]), np.concatenate([self.sizes, sizes])
 
-    def encode(self, texts: list[bytes], only_count: bool = False) -> tuple[np.ndarray | None, np.ndarray]:
-        """All texts' tokens in one array (None if ``only_count``), and how many each text has.
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' tokens in one array, and how many each text has.
 
         The tokenizer never joins a character with white space after it, so
         a text is cut there and equal pieces are encoded once. A text with
@@ -101,8 +101,6 @@ class Encoder:
         n = self.sizes[rows]
         total = np.concatenate([[0], np.cumsum(n)])
         by_text = np.diff(total[np.searchsorted(starts, ends)], prepend=0)
-        if only_count:
-            return None, by_text
         begins = (np.cumsum(self.sizes) - self.sizes)[rows]
         return self.flat[np.repeat(begins - total[:-1], n) + np.arange(total[-1])], by_text
 

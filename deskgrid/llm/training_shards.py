@@ -11,18 +11,25 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskgrid.llm.permutation import permute
-from deskgrid.llm.tokens import Encoder, default_vocabulary, shared_encoder
+from deskgrid.llm.tokens import default_vocabulary, shared_encoder
 from deskgrid.llm.words import chunks, utf8
 from deskgrid.session import fresh_folder
 
 LENGTH = 256
-PER_SHARD = 1 << 14
 ENCODED_BYTES = 4 << 20
+# Records in one shard, about 9 MB at least and 140 MB at most, aiming at a thousand shards.
+LEAST, MOST, SHARDS = 1 << 14, 1 << 18, 1000
+
+
+def records_per_shard(total: int) -> int:
+    """A power of two, so that few different sizes exist."""
+    return min(max(LEAST, 1 << (total // SHARDS).bit_length()), MOST)
 
 
 def record_type(length: int, stored: bool = True) -> np.dtype:
@@ -34,29 +41,46 @@ def record_type(length: int, stored: bool = True) -> np.dtype:
     return np.dtype(fields + [("line_feed", "u1")] * stored)
 
 
-def sequences(doc_ids: np.ndarray, texts: list[bytes], coder: Encoder, length: int) -> np.ndarray:
-    """The records of these documents: each text's tokens and an end token, cut every ``length`` tokens."""
-    tokens, n = coder.encode(texts)
-    parts = n // length + 1
-    of = np.repeat(np.arange(len(texts)), parts)
+def sequences(doc_ids: np.ndarray, tokens: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
+    """The records of documents with ``n`` of the ``tokens`` each, an end token last; cut every ``length`` tokens."""
+    parts = -(-n // length)
+    of = np.repeat(np.arange(len(n)), parts)
     part = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
     out = np.zeros(len(of), record_type(length, stored=False))
     out["doc_id"], out["part"] = doc_ids[of], part
-    out["n_tokens"] = np.minimum(n[of] + 1 - part * length, length)
-    padded = np.full(len(of) * length, coder.end, np.uint16)
+    out["n_tokens"] = np.minimum(n[of] - part * length, length)
+    padded = np.full(len(of) * length, tokens[-1], np.uint16)
     row = np.repeat((np.cumsum(parts) - parts) * length - np.cumsum(n) + n, n)
     padded[row + np.arange(len(tokens))] = tokens
     out["tokens"] = padded.reshape(-1, length)
     return out
 
 
-def digest_of(digest: int, doc_ids: np.ndarray) -> int:
-    """A running checksum of the documents behind a task's sequences, in order."""
-    return (digest * 31 + int(doc_ids.astype(np.float64).sum())) % 2**61
+def write_tokens(docs: DataFrame, path: str, length: int, vocabulary: str) -> None:
+    """Write each document's tokens, where its sequences begin among those of its ``task``, and how many they are."""
+    narrow = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string"))
+
+    def run(batches):
+        coder, task, begin = shared_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        for batch in chunks(batches, size=ENCODED_BYTES):
+            tokens, n = coder.encode(utf8(batch["text"]))
+            tokens = np.insert(tokens, np.cumsum(n), coder.end).astype(np.uint16)
+            parts = n // length + 1
+            ends = begin + np.cumsum(parts)
+            begin = int(ends[-1])
+            offsets = np.concatenate([[0], np.cumsum(n + 1)]).astype(np.int32) * 2
+            packed = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(tokens)])
+            tasks = pa.array(np.full(len(n), task))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], tasks, pa.array(ends - parts), pa.array(parts), packed], ["doc_id", "task", "begin", "parts", "tokens"]
+            )
+
+    encoded = narrow.mapInArrow(run, "doc_id long, task long, begin long, parts long, tokens binary")
+    encoded.write.option("compression", "zstd").parquet(path)
 
 
 def write_training_shards(
-    docs: DataFrame, path: str, key: int = 1, length: int = LENGTH, per_shard: int = PER_SHARD, vocabulary: str | None = None
+    docs: DataFrame, path: str, key: int = 1, length: int = LENGTH, per_shard: int | None = None, vocabulary: str | None = None
 ) -> int:
     """Write ``docs(doc_id, text)`` to new folder ``path`` and return the number of sequences.
 
@@ -64,44 +88,37 @@ def write_training_shards(
     token alone, and repeated rows repeat. A null doc_id is written as -1.
     The last record of a document is filled up with end tokens.
 
-    ``docs`` must be repeatable, like a stored table: texts are encoded once
-    to number the sequences and once to write them, which moves the tokens
-    once only. The driver gets three numbers per partition. A task that sees other documents the second time fails.
+    Texts are encoded once; their tokens are kept in the shared folder until
+    all sequences are counted and so have a place. The driver gets two numbers per task.
     """
-    vocabulary = vocabulary or default_vocabulary()
-    narrow = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string"))
-
-    def count(batches):
-        coder, n, digest = shared_encoder(vocabulary), 0, 0
-        for batch in chunks(batches, size=ENCODED_BYTES):
-            parts = coder.encode(utf8(batch["text"]), only_count=True)[1] // length + 1
-            n, digest = n + int(parts.sum()), digest_of(digest, np.repeat(batch["doc_id"].to_numpy(), parts))
-        yield pa.RecordBatch.from_pydict({"partition": [TaskContext.get().partitionId()], "n": [n], "digest": [digest]})
-
-    found = sorted(tuple(r) for r in narrow.mapInArrow(count, "partition long, n long, digest long").collect())
-    starts = dict(zip([p for p, *_ in found], np.cumsum([0] + [n for _, n, _ in found]).tolist(), strict=False))
-    expected = {p: (n, digest) for p, n, digest in found}
-    total = sum(n for _, n, _ in found)
+    spark = docs.sparkSession
+    encoded = fresh_folder(spark, "tokens")
+    write_tokens(docs, encoded, length, vocabulary or default_vocabulary())
+    tokens = spark.read.schema("doc_id long, task long, begin long, parts long, tokens binary").parquet(encoded)
+    found = sorted(tuple(r) for r in tokens.groupBy("task").agg(F.sum("parts")).collect())
+    ends = np.cumsum([n for _, n in found])
+    starts = {task: int(end) - n for (task, n), end in zip(found, ends, strict=True)}
+    total = int(ends[-1]) if found else 0
+    per_shard = per_shard or records_per_shard(total)
 
     def place(batches):
-        coder, partition, n, digest = shared_encoder(vocabulary), TaskContext.get().partitionId(), 0, 0
-        for batch in chunks(batches, size=ENCODED_BYTES):
-            records = sequences(batch["doc_id"].to_numpy(), utf8(batch["text"]), coder, length)
-            slots = permute(starts[partition] + n + np.arange(len(records)), total, key)
-            n, digest = n + len(records), digest_of(digest, records["doc_id"])
+        for batch in chunks(batches, "tokens", ENCODED_BYTES):
+            flat = np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.uint16)
+            n = pc.binary_length(batch["tokens"]).to_numpy().astype(np.int64) // 2
+            records = sequences(batch["doc_id"].to_numpy(), flat, n, length)
+            first = batch["begin"].to_numpy() + np.array([starts[task] for task in batch["task"].to_pylist()])
+            slots = permute(np.repeat(first, -(-n // length)) + records["part"], total, key)
             offsets = np.arange(len(records) + 1, dtype=np.int32) * records.itemsize
             rows = pa.Array.from_buffers(pa.binary(), len(records), [None, pa.py_buffer(offsets), pa.py_buffer(records)])
             yield pa.RecordBatch.from_arrays([pa.array(slots), rows], ["slot", "record"])
-        if (n, digest) != expected[partition]:
-            raise RuntimeError("the documents changed between two reads; write them to a table first")
 
     shards = -(-total // per_shard)
-    placed = narrow.mapInArrow(place, "slot long, record binary").withColumn("shard", (F.col("slot") / per_shard).cast("int"))
+    placed = tokens.mapInArrow(place, "slot long, record binary").withColumn("shard", (F.col("slot") / per_shard).cast("int"))
     (
         placed.repartitionById(max(shards, 1), "shard")
         .sortWithinPartitions("shard", "slot")
-        .select(F.col("record").cast("string"), "shard")
-        .write.partitionBy("shard")
+        .select(F.col("record").cast("string"), F.lit(per_shard).alias("per_shard"), "shard")
+        .write.partitionBy("per_shard", "shard")
         .option("compression", "none")
         .option("lineSep", "\n")
         .text(path)
@@ -109,42 +126,43 @@ def write_training_shards(
     return total
 
 
-def read_training_shards(spark: SparkSession, path: str, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
+def read_training_shards(spark: SparkSession, path: str, length: int = LENGTH) -> DataFrame:
     """``(slot, shard, doc_id, part, n_tokens, tokens)`` of every record under ``path``."""
     kind = record_type(length)
 
     def run(batches):
         for batch in batches:
-            for shard, content in zip(batch["shard"].to_pylist(), batch["content"], strict=True):
-                records = np.frombuffer(content.as_buffer(), kind)
-                slots = shard * per_shard + np.arange(len(records))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(slots),
-                        pa.array(np.full(len(records), shard, np.int32)),
-                        pa.array(records["doc_id"]),
-                        pa.array(records["part"].astype(np.int64)),
-                        pa.array(records["n_tokens"].astype(np.int64)),
-                        pa.array([t[:n].astype(np.int32) for t, n in zip(records["tokens"], records["n_tokens"], strict=True)], pa.list_(pa.int32())),
-                    ],
-                    ["slot", "shard", "doc_id", "part", "n_tokens", "tokens"],
-                )
-
-    schema = "path string, modificationTime timestamp, length long, content binary, shard int"
+            for per_shard, shard, content in zip(batch["per_shard"].to_pylist(), batch["shard"].to_pylist(), batch["content"], strict=True):
+                whole = np.frombuffer(content.as_buffer(), kind)
+                for at in range(0, len(whole), LEAST):
+                    records = whole[at : at + LEAST]
+                    slots = shard * per_shard + at + np.arange(len(records))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(slots),
+                            pa.array(np.full(len(records), shard, np.int32)),
+                            pa.array(records["doc_id"]),
+                            pa.array(records["part"].astype(np.int64)),
+                            pa.array(records["n_tokens"].astype(np.int64)),
+                            pa.array([t[:n].astype(np.int32) for t, n in zip(records["tokens"], records["n_tokens"], strict=True)], pa.list_(pa.int32())),
+                        ],
+                        ["slot", "shard", "doc_id", "part", "n_tokens", "tokens"],
+                    )
+
+    schema = "path string, modificationTime timestamp, length long, content binary, per_shard long, shard int"
     files = spark.read.format("binaryFile").schema(schema).option("pathGlobFilter", "part-*").load(path)
-    return files.select("shard", "content").mapInArrow(
+    return files.select("per_shard", "shard", "content").mapInArrow(
         run, "slot long, shard int, doc_id long, part long, n_tokens long, tokens array<int>"
     )
 
 
-def training_shards(docs: DataFrame, **options) -> DataFrame:
+def training_shards(docs: DataFrame, length: int = LENGTH, **options) -> DataFrame:
     """Write ``docs`` to a fresh shared folder and list its records, as read back, without their tokens."""
     spark = docs.sparkSession
     path = fresh_folder(spark, "training-shards")
-    if not write_training_shards(docs, path, **options):
+    if not write_training_shards(docs, path, length=length, **options):
         return spark.createDataFrame([], "slot long, shard int, doc_id long, part long, n_tokens long, tokens_hash long")
-    shape = {k: v for k, v in options.items() if k in ("length", "per_shard")}
-    return read_training_shards(spark, path, **shape).select(
+    return read_training_shards(spark, path, length).select(
         "slot", "shard", "doc_id", "part", "n_tokens", F.xxhash64("tokens").alias("tokens_hash")
     )
 

@@ -50,7 +50,22 @@ def test_each_source_comes_near_its_target(spark):
     assert all(abs(taken[s] - expected[s]) <= 100 + 0.01 * expected[s] for s in size), (taken, expected)
     repeated = mixed_documents(docs)
     assert repeated.columns == docs.columns
-    assert 0.8 < sum(len(r.text.split()) for r in repeated.collect()) / sum(expected.values()) < 1.2
+    words = defaultdict(int)
+    for r in repeated.collect():
+        words[r.source] += len(r.text.split())
+    assert words == {s: n for s, n in taken.items() if n}
+
+
+def test_documents_are_cut_rather_than_lost(spark):
+    first = "one\n two  three\tfour " + "more " * 996
+    rows = [(first, None, "a"), ("b " * 1000, 7, "b"), ("c " * 1000, 7, "b"), ("d " * 1000, 7, "c"), ("d " * 1000, 7, "c"), (" ", 8, "c")]
+    docs = spark.createDataFrame(rows, "text string, doc_id long, source string")
+    taken, mixed = mix(docs).collect(), mixed_documents(docs).collect()
+    said = [r.text for r in mixed if r.source == "a"]
+    assert sum(len(t.split()) for t in said) == sum(r.taken for r in taken if r.doc_id is None) > 0
+    assert all(first.startswith(text) for text in said)
+    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in taken)
+    assert any(len(r.text.split()) < 1000 for r in mixed)
 
 
 def test_tables_without_words(spark):

@@ -56,6 +56,16 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(expected.values())
 
 
+def test_rows_are_kept_by_text_whatever_their_ids(spark):
+    long = " ".join(f"w{i}" for i in range(5_000))
+    rows = [
+        (long, None, "a", ""), (long, None, "a", ""), (long + " end", None, "b", ""), ("quite another text here", None, "c", ""),
+        ("five words of one id", 5, "d", ""), ("five words of one id", 5, "d", ""), ("others that share its id", 5, "e", ""), (None, 6, "f", ""), ("", 7, "g", ""),
+    ]
+    kept = [r.id for r in keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert len(kept) == 5 and {"c", "d", "e", "f"} < set(kept)
+
+
 @pytest.mark.parametrize("crowd", [1000, 2])
 def test_crowded_keys_give_the_same_groups(spark, crowd):
     rng = random.Random(crowd)

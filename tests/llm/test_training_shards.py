@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -38,9 +38,9 @@ def test_texts_come_back_from_the_shards(spark, tmp_path):
     docs = spark.createDataFrame(rows, "text string, doc_id long, tokens string, slot int")
     path = str(tmp_path / "shards")
     total = write_training_shards(docs, path, length=16, per_shard=50)
-    records = read_training_shards(spark, path, length=16, per_shard=50).collect()
+    records = read_training_shards(spark, path, length=16).collect()
     assert sorted(r.slot for r in records) == list(range(total))
-    sizes = [f.stat().st_size for d in os.scandir(path) if d.is_dir() for f in os.scandir(d) if f.name.startswith("part-")]
+    sizes = [f.stat().st_size for f in Path(path).glob("per_shard=50/shard=*/part-*")]
     assert sorted(sizes)[1:] == [50 * record_type(16).itemsize] * (-(-total // 50) - 1)
     encoder = Encoder(default_vocabulary())
     for i, text in enumerate(texts):
