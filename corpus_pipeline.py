@@ -14,6 +14,11 @@ from deskgrid.llm import decontamination, mixing, quality, simhash, training_sha
 from deskgrid.session import fresh_folder
 
 
+def _counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` of the texts as they are now."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on ``labels``, does not reject."""
     return quality.keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -26,13 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages they share with ``benchmark``."""
-    cleaned = decontamination.remove_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _counted(decontamination.remove_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixing.mixed_documents(docs)
+    """Documents as often as the mix of sources takes them; a part of one where it takes a part."""
+    return _counted(mixing.mixed_documents(docs))
 
 
 def write_training_order(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
