@@ -88,7 +88,7 @@ def enforce_table(rows: DataFrame, table: str, store: Store) -> DataFrame:
         contested.append(examined.join(twice, value, "left_semi").where(F.size("rules") == 0).select("turn", *names))
     holders = first_come(reduce(DataFrame.unionByName, contested).distinct(), "turn", list(names))
     rules = [F.col("rules")]
-    for value, rule in names.items():
+    for value, rule in () if holders.isEmpty() else names.items():
         holder = holders.where(F.col(value).isNotNull()).select(value, F.col("turn").alias(f"holder of {value}"))
         examined = examined.join(holder, value, "left")
         rules.append(F.array(F.when(F.col("turn") > F.col(f"holder of {value}"), rule)))
