@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,20 +103,42 @@ def write_training_shards(
     per_shard = per_shard or records_per_shard(total)
 
     def place(batches):
+        compressor = zstandard.ZstdCompressor()
         for batch in chunks(batches, "tokens", ENCODED_BYTES):
             flat = np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.uint16)
             n = pc.binary_length(batch["tokens"]).to_numpy().astype(np.int64) // 2
             records = sequences(batch["doc_id"].to_numpy(), flat, n, length)
             first = batch["begin"].to_numpy() + np.array([starts[task] for task in batch["task"].to_pylist()])
             slots = permute(np.repeat(first, -(-n // length)) + records["part"], total, key)
-            offsets = np.arange(len(records) + 1, dtype=np.int32) * records.itemsize
-            rows = pa.Array.from_buffers(pa.binary(), len(records), [None, pa.py_buffer(offsets), pa.py_buffer(records)])
-            yield pa.RecordBatch.from_arrays([pa.array(slots), rows], ["slot", "record"])
-
-    shards = -(-total // per_shard)
-    placed = tokens.mapInArrow(place, "slot long, record binary").withColumn("shard", (F.col("slot") / per_shard).cast("int"))
+            yield packed(records, slots, compressor)
+
+    def packed(records, slots, compressor):
+        """A row for each shard, with its slots and records compressed together."""
+        order = np.argsort(slots)
+        records, slots = records[order], slots[order]
+        cuts = np.flatnonzero(np.diff(slots // per_shard, prepend=-1))
+        blocks = [
+            compressor.compress(slots[a:b].tobytes() + records[a:b].tobytes())
+            for a, b in zip(cuts, [*cuts[1:], len(slots)], strict=True)
+        ]
+        return pa.RecordBatch.from_arrays([pa.array((slots[cuts] // per_shard).astype(np.int32)), pa.array(blocks, pa.binary())], ["shard", "block"])
+
+    def unpacked(batches):
+        kind = record_type(length, stored=False)
+        for batch in batches:
+            for shard, block in zip(batch["shard"].to_pylist(), batch["block"].to_pylist(), strict=True):
+                data = zstandard.decompress(block)
+                n = len(data) // (8 + kind.itemsize)
+                offsets = 8 * n + np.arange(n + 1, dtype=np.int32) * kind.itemsize
+                records = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+                slots = pa.array(np.frombuffer(data, np.int64, n))
+                yield pa.RecordBatch.from_arrays([slots, records, pa.array(np.full(n, shard, np.int32))], ["slot", "record", "shard"])
+
+    shards = max(-(-total // per_shard), 1)
     (
-        placed.repartitionById(max(shards, 1), "shard")
+        tokens.mapInArrow(place, "shard int, block binary")
+        .repartitionById(shards, "shard")
+        .mapInArrow(unpacked, "slot long, record binary, shard int")
         .sortWithinPartitions("shard", "slot")
         .select(F.col("record").cast("string"), F.lit(per_shard).alias("per_shard"), "shard")
         .write.partitionBy("per_shard", "shard")
