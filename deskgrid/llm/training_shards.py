@@ -24,6 +24,9 @@ from deskgrid.session import fresh_folder
 
 LENGTH = 256
 ENCODED_BYTES = 4 << 20
+# Tokens that are sent to their shards together: the more, the better they compress.
+SENT_BYTES = 32 << 20
+LEVEL = 6
 # Records in one shard, about 9 MB at least and 140 MB at most, aiming at a thousand shards.
 LEAST, MOST, SHARDS = 1 << 14, 1 << 18, 1000
 
@@ -77,7 +80,7 @@ def write_tokens(docs: DataFrame, path: str, length: int, vocabulary: str) -> No
             )
 
     encoded = narrow.mapInArrow(run, "doc_id long, task long, begin long, parts long, tokens binary")
-    encoded.write.option("compression", "zstd").parquet(path)
+    encoded.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", LEVEL).parquet(path)
 
 
 def write_training_shards(
@@ -103,8 +106,8 @@ def write_training_shards(
     per_shard = per_shard or records_per_shard(total)
 
     def place(batches):
-        compressor = zstandard.ZstdCompressor()
-        for batch in chunks(batches, "tokens", ENCODED_BYTES):
+        compressor = zstandard.ZstdCompressor(level=LEVEL)
+        for batch in chunks(batches, "tokens", SENT_BYTES):
             flat = np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.uint16)
             n = pc.binary_length(batch["tokens"]).to_numpy().astype(np.int64) // 2
             records = sequences(batch["doc_id"].to_numpy(), flat, n, length)
@@ -113,8 +116,8 @@ def write_training_shards(
             yield packed(records, slots, compressor)
 
     def packed(records, slots, compressor):
-        """A row for each shard, with its slots and records compressed together."""
-        order = np.argsort(slots)
+        """A row for each shard, with its slots and records compressed together, those of a document side by side."""
+        order = np.argsort(slots // per_shard, kind="stable")
         records, slots = records[order], slots[order]
         cuts = np.flatnonzero(np.diff(slots // per_shard, prepend=-1))
         blocks = [
