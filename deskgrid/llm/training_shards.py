@@ -26,7 +26,7 @@ LENGTH = 256
 ENCODED_BYTES = 4 << 20
 # Tokens that are sent to their shards together: the more, the better they compress.
 SENT_BYTES = 32 << 20
-LEVEL = 6
+LEVEL = 9
 # Records in one shard, about 9 MB at least and 140 MB at most, aiming at a thousand shards.
 LEAST, MOST, SHARDS = 1 << 14, 1 << 18, 1000
 
@@ -112,19 +112,17 @@ def write_training_shards(
             n = pc.binary_length(batch["tokens"]).to_numpy().astype(np.int64) // 2
             records = sequences(batch["doc_id"].to_numpy(), flat, n, length)
             first = batch["begin"].to_numpy() + np.array([starts[task] for task in batch["task"].to_pylist()])
-            slots = permute(np.repeat(first, -(-n // length)) + records["part"], total, key)
-            yield packed(records, slots, compressor)
-
-    def packed(records, slots, compressor):
-        """A row for each shard, with its slots and records compressed together, those of a document side by side."""
-        order = np.argsort(slots // per_shard, kind="stable")
-        records, slots = records[order], slots[order]
-        cuts = np.flatnonzero(np.diff(slots // per_shard, prepend=-1))
-        blocks = [
-            compressor.compress(slots[a:b].tobytes() + records[a:b].tobytes())
-            for a, b in zip(cuts, [*cuts[1:], len(slots)], strict=True)
-        ]
-        return pa.RecordBatch.from_arrays([pa.array((slots[cuts] // per_shard).astype(np.int32)), pa.array(blocks, pa.binary())], ["shard", "block"])
+            yield packed(records, np.repeat(first, -(-n // length)) + records["part"], compressor)
+
+    def packed(records, numbers, compressor):
+        """A row for each shard, with its records and their numbers compressed together, those of a document side by side."""
+        shard = (permute(numbers, total, key) // per_shard).astype(np.int32)
+        order = np.argsort(shard, kind="stable")
+        records, numbers, shard = records[order], numbers[order], shard[order]
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+        ends = [*cuts[1:], len(shard)]
+        blocks = [compressor.compress(numbers[a:b].tobytes() + records[a:b].tobytes()) for a, b in zip(cuts, ends, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(shard[cuts]), pa.array(blocks, pa.binary())], ["shard", "block"])
 
     def unpacked(batches):
         kind = record_type(length, stored=False)
@@ -134,7 +132,7 @@ def write_training_shards(
                 n = len(data) // (8 + kind.itemsize)
                 offsets = 8 * n + np.arange(n + 1, dtype=np.int32) * kind.itemsize
                 records = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                slots = pa.array(np.frombuffer(data, np.int64, n))
+                slots = pa.array(permute(np.frombuffer(data, np.int64, n), total, key))
                 yield pa.RecordBatch.from_arrays([slots, records, pa.array(np.full(n, shard, np.int32))], ["slot", "record", "shard"])
 
     shards = max(-(-total // per_shard), 1)
