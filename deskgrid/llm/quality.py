@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskgrid.llm.rows import KEY, NO_ID, row_key
 from deskgrid.llm.statistics import NAMES, text_statistics
 from deskgrid.llm.words import chunks, utf8
 from deskgrid.session import ensure_checkpoint_dir
@@ -67,15 +68,15 @@ def discriminant(moments: dict[int, np.ndarray], shrinkage: float = SHRINKAGE) -
 
 
 def statistics_of(docs: DataFrame) -> DataFrame:
-    """``(doc_id, statistics array<double>)`` of every whole text."""
+    """``(doc_id, row_hash, statistics array<double>)`` of every whole text."""
 
     def run(batches):
         for batch in chunks(batches):
             rows = text_statistics(utf8(batch["text"]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(list(rows))], ["doc_id", "statistics"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_hash"], pa.array(list(rows))], ["doc_id", "row_hash", "statistics"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, statistics array<double>"
+    return docs.select(F.col("doc_id").cast("long"), row_key("text")[1], F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, row_hash long, statistics array<double>"
     )
 
 
@@ -124,6 +125,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINK
     without words. If the labels to learn from lack a class, every score is
     0.5. Only the text is scored, so repeated texts get equal scores.
     """
+    return scored_rows(docs, labels, shrinkage).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def scored_rows(docs: DataFrame, labels: DataFrame, shrinkage: float) -> DataFrame:
+    """``(doc_id, row_hash, score)`` of every row, by a classifier learnt from ``labels``."""
     ensure_checkpoint_dir(docs.sparkSession)
     known = statistics_of(docs).checkpoint()
     model = fit(known.join(to_learn(labels), "doc_id"), shrinkage)
@@ -132,28 +140,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINK
         for batch in batches:
             rows = batch["statistics"].flatten().to_numpy().reshape(-1, len(NAMES))
             scores = model.scores(rows) if model else np.full(len(rows), 0.5)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_hash"], pa.array(scores)], ["doc_id", "row_hash", "score"])
 
-    return known.mapInArrow(run, "doc_id long, score double").select(
-        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
-    )
+    return known.mapInArrow(run, "doc_id long, row_hash long, score double")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
     """``docs`` without the rows predicted to be of quality 0, with all their columns.
 
     The classifier is that of ``quality_scores``. Each row is judged by its
-    own text, whatever its doc_id: null and repeated ids are kept or go like
-    any others. Texts are read once to learn and once to judge, and never shuffled.
+    own text: rows without an id, or with that of another text, are kept or
+    go like any others.
     """
-    model = fit(statistics_of(docs).join(to_learn(labels), "doc_id"), shrinkage)
-
-    def run(batches):
-        for batch in chunks(batches):
-            scores = model.scores(text_statistics(utf8(batch["text"]))) if model else np.full(batch.num_rows, 0.5)
-            yield batch.filter(pa.array(scores >= 0.5))
-
-    return docs.mapInArrow(run, docs.schema)
+    rejected = scored_rows(docs, labels, shrinkage).where("score < 0.5").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("row_id"), "row_hash")
+    keyed = docs.select(F.struct("*").alias("doc"), *row_key("text"))
+    return keyed.join(rejected, KEY, "left_anti").select("doc.*")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
