@@ -24,30 +24,24 @@ LEDGER = "blob string, rules string, spans array<struct<start:int,rule:int,kind:
 
 def scan(blobs: DataFrame) -> DataFrame:
     """A ledger row for each of ``blobs(blob, text)``, with the spans of its secrets in code points."""
-    found = None
+    rules = []
     for number, (kind, pattern, group, least) in enumerate(RULES):
         matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
         values = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
         # The text between matches; with the matches' lengths it gives their places.
         gaps = F.transform(F.split("text", pattern, -1), lambda gap: F.length(gap))
-        hits = blobs.where(F.col("text").rlike(pattern)).select(
-            "blob", F.posexplode(F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))).alias("i", "hit")
-        )
-        until = Window.partitionBy("blob").orderBy("i")
-        end = F.sum(F.col("hit.gap") + F.length("hit.match")).over(until).cast("int")
-        spans = hits.where("hit.match is not null").select("blob", "hit", end.alias("end")).where(F.length("hit.value") >= least)
-        spans = spans.select(
-            "blob",
-            F.struct(
-                (F.col("end") - F.length("hit.match")).alias("start"), F.lit(number).alias("rule"), F.lit(kind).alias("kind"), "end"
-            ).alias("span"),
-        )
-        found = spans if found is None else found.unionByName(spans)
-    by_blob = found.groupBy("blob").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    none = F.array().cast(by_blob.schema["spans"].dataType)
-    return blobs.select("blob").join(by_blob, "blob", "left").select(
-        "blob", F.lit(VERSION).alias("rules"), F.coalesce("spans", none).alias("spans")
-    )
+        hits = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))
+        rules.append(F.struct(
+            F.lit(number).alias("rule"), F.lit(kind).alias("kind"), F.lit(least).alias("least"),
+            F.when(F.col("text").rlike(pattern), hits).alias("hits"),
+        ))
+    by_rule = blobs.select("blob", F.inline(F.array(*rules)))
+    hits = by_rule.select("blob", "rule", "kind", "least", F.posexplode_outer("hits").alias("i", "hit"))
+    until = Window.partitionBy("blob", "rule").orderBy("i")
+    end = F.sum(F.col("hit.gap") + F.length("hit.match")).over(until).cast("int")
+    span = F.struct((F.col("end") - F.length("hit.match")).alias("start"), "rule", "kind", "end")
+    found = F.collect_list(F.when(F.length("hit.value") >= F.col("least"), span))
+    return hits.withColumn("end", end).groupBy("blob").agg(F.lit(VERSION).alias("rules"), F.sort_array(found).alias("spans"))
 
 
 def with_blob(versions: DataFrame) -> DataFrame:
@@ -57,10 +51,11 @@ def with_blob(versions: DataFrame) -> DataFrame:
 
 def extend_ledger(versions: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The rows to add to ``ledger`` so that it covers all ``versions(text)`` under the present rules."""
-    blobs = with_blob(versions).select("blob", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).distinct()
+    versions = with_blob(versions).select("blob", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     if ledger is not None:
-        blobs = blobs.join(ledger.where(F.col("rules") == VERSION), "blob", "left_anti")
-    return scan(blobs)
+        versions = versions.join(ledger.where(F.col("rules") == VERSION), "blob", "left_anti")
+    # Rules read the text that this picks for each blob, so Spark can't run them on known or repeated contents.
+    return scan(versions.groupBy("blob").agg(F.first("text").alias("text")))
 
 
 def find_secrets(versions: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -42,3 +42,10 @@ def test_known_contents_are_not_scanned_again(spark):
     assert sorted(len(r.spans) for r in find_secrets(later, first.unionByName(added)).collect()) == [0, 1, 1]
     assert extend_ledger(later, first.withColumn("rules", F.lit("0"))).count() == 3
     assert extend_ledger(rows([])).count() == 0
+
+
+def test_rules_run_above_the_ledger_join(spark):
+    docs = spark.createDataFrame([("token=abcdef",)], "text string")
+    plan = extend_ledger(docs, spark.createDataFrame([("x", VERSION, [])], LEDGER))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join LeftAnti")
+    assert "AKIA" in above and "AKIA" not in below
