@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from deskgrid.functions.expressions import null_if_empty
 from deskgrid.functions.vocabulary import LOG_FIELDS_REQUIRED
-from deskgrid.sources.tables import conform
 from deskgrid.streaming.sinks import append_new
 
 LOG_COLUMNS = ["log_id", "action", "user_id", "timestamp", "details"]
 
 
 def split_events(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Conformed events split into (accepted with log_date, quarantined with outcome)."""
-    events = conform("system_logs", batch.select(*LOG_COLUMNS)).withColumn("log_date", F.to_date("timestamp"))
-    complete = F.col("action").isNotNull() & F.col("user_id").isNotNull()
+    """Events as they came, split into (accepted with log_date, quarantined with outcome). An empty action is none."""
+    events = batch.select(*LOG_COLUMNS, F.to_date("timestamp").alias("log_date"))
+    complete = null_if_empty("action").isNotNull() & F.col("user_id").isNotNull()
     accepted = events.where(complete)
     quarantined = events.where(~complete).withColumn("outcome", F.lit(LOG_FIELDS_REQUIRED))
     return accepted, quarantined
