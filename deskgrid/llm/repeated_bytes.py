@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from deskgrid.llm.minimisers import CROWD, covered, read_spans, repeated_spans, spans_of, with_spans
 from deskgrid.llm.repeated_passages import flagged_spans
-from deskgrid.llm.suffix_levels import SuffixLevels
+from deskgrid.llm.suffix_levels import Collision, SuffixLevels
 
 WINDOW = 100
 GRAM = 12
@@ -22,6 +24,18 @@ def byte_units(texts: list[bytes]) -> tuple:
     return np.frombuffer(data, np.uint8).astype(np.uint64), first, cut
 
 
+def known_windows(texts: list[bytes], counts: np.ndarray, levels: SuffixLevels) -> np.ndarray:
+    """For each window of ``texts``, which have ``counts`` of them, whether an earlier one equals it."""
+    total, known, begin = np.cumsum(counts), [], 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(total, (total[begin - 1] if begin else 0) + BATCH)))
+        n, size = counts[begin:end], np.array([len(t) for t in texts[begin:end]])
+        places = np.repeat(np.cumsum(size) - size - np.cumsum(n) + n, n) + np.arange(n.sum())
+        known.append(levels.add(np.frombuffer(b"".join(texts[begin:end]), np.uint8), places))
+        begin = end
+    return np.concatenate(known)
+
+
 def repeated_earlier(strings: np.ndarray, texts: list[bytes], window: int) -> np.ndarray:
     """Spans of the windows that an earlier one equals.
 
@@ -37,18 +51,15 @@ def repeated_earlier(strings: np.ndarray, texts: list[bytes], window: int) -> np
     earliest = strings[first[first != np.arange(len(texts))]]
     copies = copies[(copies["doc_id"] != earliest["doc_id"]) | (copies["start"] != earliest["start"])]
 
-    levels, known = SuffixLevels(window), []
     counts = strings["windows"][own].astype(np.int64)
     total = np.cumsum(counts)
-    begin = 0
-    while begin < len(own):
-        end = max(begin + 1, int(np.searchsorted(total, (total[begin - 1] if begin else 0) + BATCH)))
-        data = np.frombuffer(b"".join(texts[i] for i in own[begin:end].tolist()), np.uint8)
-        n, size = counts[begin:end], strings["size"][own[begin:end]].astype(np.int64)
-        places = np.repeat(np.cumsum(size) - size - np.cumsum(n) + n, n) + np.arange(n.sum())
-        known.append(levels.add(data, places))
-        begin = end
-    found = flagged_spans(strings[own], np.arange(len(own)), total - counts, counts, np.concatenate(known), window)
+    for seed in itertools.count():
+        try:
+            known = known_windows([texts[i] for i in own.tolist()], counts, SuffixLevels(window, seed))
+            break
+        except Collision:
+            continue
+    found = flagged_spans(strings[own], np.arange(len(own)), total - counts, counts, known, window)
     return np.concatenate([found, spans_of(copies, window)])
 
 

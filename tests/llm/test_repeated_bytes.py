@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from deskgrid.llm import repeated_bytes
-from deskgrid.llm.minimisers import grams, repeated_spans
-from deskgrid.llm.suffix_levels import SuffixLevels
+from deskgrid.llm.minimisers import STRING, grams, repeated_spans
+from deskgrid.llm.suffix_levels import Collision, SuffixLevels
 
 
 def plain(texts: list, window: int) -> list[tuple]:
@@ -47,6 +47,17 @@ def test_levels_stay_few_and_know_all_that_came_before():
     assert len(levels.levels) <= 8
 
 
+def test_windows_of_one_hash_are_told_apart_with_another_seed(monkeypatch):
+    weak = lambda self, text: grams(text.astype(np.uint64) // (1 if self.seed else 2), self.window)
+    monkeypatch.setattr(SuffixLevels, "hashes", weak)
+    with pytest.raises(Collision):
+        SuffixLevels(3).add(np.frombuffer(b"bbbccc", np.uint8), np.arange(4))
+    strings = np.zeros(2, STRING)
+    strings["doc_id"], strings["windows"], strings["size"] = [1, 2], 2, 4
+    assert len(repeated_bytes.repeated_earlier(strings, [b"abcb", b"abbb"], 3)) == 0
+    assert repeated_bytes.repeated_earlier(strings, [b"abcb", b"xabc"], 3)[["doc_id", "begin", "end"]].tolist() == [(2, 1, 4)]
+
+
 @pytest.mark.parametrize("window", [6, 100])
 def test_removal_equals_a_look_at_every_string(spark, monkeypatch, window):
     monkeypatch.setattr(repeated_bytes, "BATCH", 300)
