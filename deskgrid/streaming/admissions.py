@@ -6,8 +6,8 @@ rooms that pass them are grouped by room and decided by
 Approved bookings cover, kept as disjoint segments in two sorted arrays
 (touching bookings merge into one segment), so a request accepted in an
 earlier micro-batch blocks overlapping later ones. Within a micro-batch a room's
-requests are swept in ``request_id`` order. Outcomes, new bookings and
-approval-queue rows are appended once per request id.
+requests are swept in ``request_id`` order. Outcomes keep their request's
+columns; new bookings and approval-queue rows follow them as streams.
 """
 
 from __future__ import annotations
@@ -32,121 +32,101 @@ from deskgrid.functions.vocabulary import (
     WAITING_FOR_APPROVAL,
 )
 from deskgrid.operators.admission import ACCEPT, TAKEN, classify, sweep
-from deskgrid.operators.ids import dense_ids, next_id
 from deskgrid.plans.bookings import secret_for
 from deskgrid.session import ship_by_value
 from deskgrid.sources.tables import Tables
-from deskgrid.streaming.sinks import append_new, read_sink
+from deskgrid.streaming.sinks import append_stream
 
 STATE_SCHEMA = "starts array<long>, ends array<long>"
-DECISION_SCHEMA = "request_id long, decision string"
+# Columns that may be null travel as text, since pandas would turn such numbers into floats.
+SWEPT_SCHEMA = "request_id long, room_id long, s long, e long, employee_id string, clock string, decision string"
+REQUEST = ["request_id", "employee_id", "room_id", "start_time", "end_time", "clock"]
 
 ship_by_value(sys.modules[__name__])
 
 
 def decide_room(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Sweep one room's requests of a micro-batch against its accepted time."""
-    frames = list(batches)
-    pdf = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["request_id", "s", "e", "known"])
-    if state.exists:
-        starts, ends = state.get
-        starts, ends = list(starts), list(ends)
-    else:
-        starts, ends = [], []
-    rows = list(zip(pdf["request_id"].tolist(), pdf["s"].tolist(), pdf["e"].tolist(), pdf["known"].tolist()))
-    decided = sweep(rows, starts, ends)
+    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("request_id").sort_values("request_id")
+    starts, ends = map(list, state.get) if state.exists else ([], [])
+    decided = sweep(list(zip(*(pdf[c].tolist() for c in ("request_id", "s", "e", "known")), strict=True)), starts, ends)
     state.update((starts, ends))
-    yield pd.DataFrame(decided, columns=["request_id", "decision"])
+    yield pdf.drop(columns="known").assign(decision=[decision for _, decision in decided])
 
 
 def decisions(requests: DataFrame, tables: Tables) -> DataFrame:
-    """Streaming ``(request_id, outcome, booking_status, approval_status)`` rows."""
-    c = classify(requests, tables.rooms, tables.employees)
-    open_ = c.where(F.col("static").isNull())
-    stateless = c.where(F.col("static").isNotNull() | (F.col("kind") != "sweep")).select(
-        "request_id",
+    """Streaming requests with their ``outcome``, ``booking_status`` and ``approval_status``.
+
+    A ``request_id`` that came before adds nothing: sweeping it again finds its
+    time taken or fails as before, so it never changes a room's state.
+    """
+    c = classify(requests.select(*REQUEST), tables.rooms, tables.employees)
+    to_sweep = F.col("static").isNull() & (F.col("kind") == "sweep")
+    stateless = c.where(~to_sweep).select(
+        *REQUEST,
         F.when(F.col("static").isNotNull(), F.col("static"))
         .when(F.col("kind") == "unknown_room", F.lit(ROOM_NOT_FOUND))
         .when(F.col("kind") == "disabled", F.lit(ROOM_UNAVAILABLE))
         .when(~F.col("known"), F.lit(BOOKING_FAILED))
         .otherwise(F.lit(BOOKING_CREATED))
         .alias("outcome"),
-        F.when(F.col("static").isNull() & (F.col("kind") == "vip") & F.col("known"), F.lit("vip")).alias("_queue"),
+        (F.col("kind") == "vip").alias("vip"),
     )
     swept = (
-        open_.where(F.col("kind") == "sweep")
+        c.where(to_sweep)
         .select(
-            "request_id", "room_id", F.unix_micros("start_time").alias("s"), F.unix_micros("end_time").alias("e"), "known"
+            "request_id", "room_id", F.unix_micros("start_time").alias("s"), F.unix_micros("end_time").alias("e"),
+            F.col("employee_id").cast("string"), F.col("clock").cast("string"), "known",
         )
         .groupBy("room_id")
-        .applyInPandasWithState(decide_room, DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(decide_room, SWEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
         .select(
-            "request_id",
+            "request_id", F.col("employee_id").cast("long"), "room_id", F.timestamp_micros("s").alias("start_time"),
+            F.timestamp_micros("e").alias("end_time"), F.col("clock").cast("timestamp"),
             F.when(F.col("decision") == ACCEPT, F.lit(BOOKING_CREATED))
             .when(F.col("decision") == TAKEN, F.lit(SLOT_TAKEN))
             .otherwise(F.lit(BOOKING_FAILED))
             .alias("outcome"),
-            F.lit(None).cast("string").alias("_queue"),
+            F.lit(False).alias("vip"),
         )
     )
     created = F.col("outcome") == BOOKING_CREATED
-    return stateless.unionByName(swept).select(
-        "request_id",
+    return stateless.unionByName(swept).dropDuplicates(["request_id"]).select(
+        *REQUEST,
         "outcome",
-        F.when(created, F.when(F.col("_queue") == "vip", F.lit(PENDING)).otherwise(F.lit(APPROVED))).alias("booking_status"),
-        F.when(created & (F.col("_queue") == "vip"), F.lit(WAITING_FOR_APPROVAL)).alias("approval_status"),
+        F.when(created, F.when(F.col("vip"), F.lit(PENDING)).otherwise(F.lit(APPROVED))).alias("booking_status"),
+        F.when(created & F.col("vip"), F.lit(WAITING_FOR_APPROVAL)).alias("approval_status"),
     )
 
 
-def admit_stream(
-    requests: DataFrame,
-    tables: Tables,
-    requests_table: DataFrame,
-    outcomes_sink: str,
-    bookings_sink: str,
-    approvals_sink: str,
-    checkpoint: str,
-    key: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Run admission over a stream of requests and append its outputs.
-
-    ``requests_table`` is the batch view of the same requests (the stream's
-    source folder), used to give accepted requests their times and booker.
-    New booking ids continue densely after the largest id already written.
-    """
+def admit_stream(requests: DataFrame, tables: Tables, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Decide a stream of requests and append them with their outcomes to the table at ``sink``."""
+    return append_stream(decisions(requests, tables), sink, checkpoint, trigger=trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Three appends, each skipping what an earlier attempt of this batch
-        # already wrote: bookings by request_id, approval rows by booking_id,
-        # outcomes by request_id. Ids continue after the largest written one.
-        spark = batch.sparkSession
-        batch = batch.persist()
-        accepted = batch.where(F.col("outcome") == BOOKING_CREATED).join(
-            requests_table.select("request_id", "employee_id", "room_id", "start_time", "end_time", "clock"), "request_id"
-        )
-        written = read_sink(spark, bookings_sink)
-        if written is not None:
-            accepted = accepted.join(written.select("request_id"), "request_id", "left_anti")
-        first = 1 if written is None else next_id(written, "booking_id")
-        numbered = dense_ids(accepted, [F.col("request_id").asc()], start=first, name="booking_id")
-        numbered.select(
-            "booking_id", "employee_id", "room_id", "start_time", "end_time", "booking_status",
-            secret_for(F.col("booking_id"), key).alias("secret_number"),
-            F.lit(None).cast("string").alias("cancellation_reason"),
-            F.col("clock").alias("created_at"), F.col("clock").alias("updated_at"), "request_id",
-        ).write.mode("append").parquet(bookings_sink)
-        queued = batch.where(F.col("approval_status") == WAITING_FOR_APPROVAL).select("request_id")
-        approvals = spark.read.parquet(bookings_sink).join(queued, "request_id", "left_semi").select(
-            "booking_id",
-            F.lit(None).cast("long").alias("approved_by"),
-            F.lit(WAITING_FOR_APPROVAL).alias("approval_status"),
-            F.lit(None).cast("string").alias("approval_reason"),
-            F.lit(None).cast("timestamp").alias("approval_time"),
-        )
-        append_new(approvals, approvals_sink, "booking_id")
-        append_new(batch, outcomes_sink, "request_id")
-        batch.unpersist()
 
-    writer = decisions(requests, tables).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def book_admitted(
+    outcomes: DataFrame, bookings_sink: str, approvals_sink: str, checkpoint: str, key: str, last_id: int = 0, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Append the bookings and approval-queue rows of a stream of ``outcomes``, with one query for each table.
+
+    A booking's id is its request's plus ``last_id``, the largest booking id
+    in use before the stream began, so no counter is shared between tasks.
+    """
+    booking_id = (F.col("request_id") + last_id).alias("booking_id")
+    bookings = outcomes.where(F.col("outcome") == BOOKING_CREATED).select(
+        booking_id, "employee_id", "room_id", "start_time", "end_time", "booking_status",
+        secret_for(F.col("request_id") + last_id, key).alias("secret_number"),
+        F.lit(None).cast("string").alias("cancellation_reason"),
+        F.col("clock").alias("created_at"), F.col("clock").alias("updated_at"),
+    )
+    approvals = outcomes.where(F.col("approval_status") == WAITING_FOR_APPROVAL).select(
+        booking_id,
+        F.lit(None).cast("long").alias("approved_by"),
+        "approval_status",
+        F.lit(None).cast("string").alias("approval_reason"),
+        F.lit(None).cast("timestamp").alias("approval_time"),
+    )
+    return [
+        append_stream(bookings, bookings_sink, f"{checkpoint}/bookings", trigger=trigger),
+        append_stream(approvals, approvals_sink, f"{checkpoint}/approvals", trigger=trigger),
+    ]

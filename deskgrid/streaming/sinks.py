@@ -1,39 +1,25 @@
-"""Idempotent appends of micro-batches to day-partitioned Parquet sinks."""
+"""Exactly-once appends of a stream to a Parquet table."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
-def read_sink(spark, path: str) -> DataFrame | None:
-    """The sink as written so far, or None before its first batch."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # missing, or without files
-            return None
-        raise
+def append_stream(rows: DataFrame, sink: str, checkpoint: str, day: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream of rows to the table at ``sink``, in folders by ``day`` if given.
 
-
-def append_new(rows: DataFrame, sink: str, key: str, day: str | None = None) -> None:
-    """Append the rows whose ``key`` the sink does not yet hold.
-
-    Repeats inside ``rows`` are written once. When the sink is partitioned
-    by ``day``, only the sink partitions of the days present in ``rows``
-    are compared (NULL days included), so the check reads little even
-    when the sink is large. Rows of one key must share their day.
+    Spark lists the files of each finished micro-batch in the table itself, so
+    a micro-batch that runs again adds nothing, files of a failed one are never
+    read, and no earlier rows have to be. Read the table as a whole: its day
+    folders on their own don't show which files count.
     """
-    spark = rows.sparkSession
-    fresh = rows.dropDuplicates([key])
-    held = read_sink(spark, sink)
-    if held is not None:
-        if day is not None:
-            days = [row[0] for row in fresh.select(day).distinct().collect()]
-            held = held.where(F.col(day).isin([d for d in days if d is not None]) | (F.col(day).isNull() & F.lit(None in days)))
-        fresh = fresh.join(held.select(key), key, "left_anti")
-    writer = fresh.write.mode("append")
+    writer = rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     if day is not None:
         writer = writer.partitionBy(day)
-    writer.parquet(sink)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def follow(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows that ``append_stream`` has written to ``sink`` and will write, as a stream of its own."""
+    return spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink)

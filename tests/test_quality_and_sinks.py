@@ -13,6 +13,11 @@ from deskgrid.sources.schemas import SCHEMAS
 from deskgrid.streaming.logs import ingest_logs
 
 
+def finish(queries):
+    for query in queries:
+        query.awaitTermination()
+
+
 def test_audit_finds_every_rule(spark):
     tb = tables(
         spark,
@@ -83,8 +88,8 @@ def test_log_stream_drops_repeats_across_batches_and_restarts_cleanly(spark):
 
     for i, batch in enumerate(batches):
         frame(spark, "system_logs", batch).coalesce(1).write.mode("append").parquet(feed)
-        start().awaitTermination()
-    start().awaitTermination()
+        finish(start())
+    finish(start())
     kept = {r["log_id"]: r for r in rows(spark.read.parquet(f"{work}/logs"))}
     assert sorted(kept) == [1, 4, 5]
     assert str(kept[4]["log_date"]) == "2023-12-30" and kept[5]["log_date"] is None
@@ -134,14 +139,14 @@ def test_a_replayed_micro_batch_adds_nothing(spark):
         stream = spark.readStream.schema(SCHEMAS["system_logs"]).parquet(feed)
         return ingest_logs(stream, f"{work}/logs", f"{work}/quarantine", f"{work}/ckpt")
 
-    start().awaitTermination()
-    commits = os.path.join(work, "ckpt", "commits")
+    finish(start())
+    commits = os.path.join(work, "ckpt", "accepted", "commits")
     last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
     # Both files were made by this test's stream; without them Spark runs that batch again.
     os.remove(os.path.join(commits, last))
     if os.path.exists(os.path.join(commits, f".{last}.crc")):
         os.remove(os.path.join(commits, f".{last}.crc"))
-    start().awaitTermination()
+    finish(start())
     assert sorted(r["log_id"] for r in rows(spark.read.parquet(f"{work}/logs"))) == [0, 1, 2, 3, 4]
 
 
