@@ -17,7 +17,7 @@ def _taken(requests: DataFrame, accepted: DataFrame, stored: DataFrame) -> DataF
         "entity", "claims", F.col("request_id").alias("since"), F.lead("request_id").over(in_turn).alias("until")
     ).select("entity", F.explode("claims").alias("claim"), "since", "until")
     first = accepted.groupBy("entity").agg(F.min("request_id").alias("until"))
-    before = stored.join(first, "entity", "left").select("entity", "claim", F.lit(FIRST).alias("since"), "until")
+    before = stored.join(first.hint("merge"), "entity", "left").select("entity", "claim", F.lit(FIRST).alias("since"), "until")
     held = later.unionByName(before)
     changes = held.select("entity", "claim", F.col("since").alias("at"), F.lit(1).alias("change")).unionByName(
         held.where("until is not null").select("entity", "claim", F.col("until").alias("at"), F.lit(-1).alias("change"))
@@ -51,17 +51,19 @@ def settle_claims(requests: DataFrame, stored: DataFrame) -> DataFrame:
     each other until none changes. A decision depends on earlier requests
     only, so the result is that of the requests in turn, and rounds are no
     more than the longest chain of decisions that hang on each other.
+    Joins are merge joins, as a broadcast in each round would send all
+    requests through the driver again and again.
     """
     ensure_checkpoint_dir(requests.sparkSession)
     requests = requests.select("request_id", "entity", "claims", "eligible").checkpoint()
     wanted = requests.select(F.explode("claims").alias("claim")).distinct()
-    stored = stored.select("entity", "claim").distinct().join(wanted, "claim", "left_semi").checkpoint()
+    stored = stored.select("entity", "claim").distinct().join(wanted.hint("merge"), "claim", "left_semi").checkpoint()
     state = requests.withColumn("accepted", F.col("eligible"))
     while True:
         taken = _taken(requests, state.where("accepted"), stored)
         after = (
             state.withColumnRenamed("accepted", "before")
-            .join(taken, "request_id", "left")
+            .join(taken.hint("merge"), "request_id", "left")
             .withColumn("accepted", F.col("eligible") & F.col("taken").isNull())
             .checkpoint()
         )

@@ -183,8 +183,8 @@ def update_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFr
     assigned = tables.assignments.select("employee_id").distinct()
     r = (
         requests.withColumns({c: _text(c) for c in ("name", "email", "phone_number")})
-        .join(_known(tables.employees, "employee_id", "_known"), "employee_id", "left")
-        .join(_known(assigned, "employee_id", "_assigned"), "employee_id", "left")
+        .join(_known(tables.employees, "employee_id", "_known").hint("merge"), "employee_id", "left")
+        .join(_known(assigned, "employee_id", "_assigned").hint("merge"), "employee_id", "left")
         .join(_known(tables.departments, "department_id", "_department"), "department_id", "left")
         .join(_known(tables.positions, "position_id", "_position"), "position_id", "left")
     )
@@ -195,10 +195,10 @@ def update_employees(tables: Tables, requests: DataFrame, as_of) -> tuple[DataFr
         "eligible": _is("_known") & (~moves | (_is("_department") & _is("_position"))),
     })
     stored = tables.employees.where("email is not null").select(F.col("employee_id").cast("string").alias("entity"), F.col("email").alias("claim"))
-    checked = r.join(settle_claims(r, stored), "request_id")
+    checked = r.join(settle_claims(r, stored).hint("merge"), "request_id")
     ok = checked.where("accepted")
     last = ok.groupBy("employee_id").agg(F.max("request_id").alias("request_id")).select("request_id", F.lit(True).alias("_last"))
-    outcomes = checked.join(last, "request_id", "left").select(
+    outcomes = checked.join(last.hint("merge"), "request_id", "left").select(
         "request_id", "employee_id",
         F.when(~_is("_known"), F.lit(V.EMPLOYEE_NOT_FOUND))
         .when(F.col("accepted"), F.lit(V.EMPLOYEE_UPDATED))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from deskgrid.operators.claims import settle_claims
+from deskgrid.operators.claims import _taken, settle_claims
 from deskgrid.plans import masterdata, org
 
 FOLDERS = [f"{os.environ['TEST_DATA_DIR']}/sf0.01"]
@@ -206,3 +206,11 @@ def test_claims_free_and_take_in_turn(spark, asked, held):
         spark.createDataFrame(held, "entity string, claim string"),
     )
     assert {r["request_id"]: (r["accepted"], r["taken"]) for r in got.collect()} == want
+
+
+def test_claims_are_compared_without_broadcasts(spark):
+    asked = spark.createDataFrame([(1, "a", ["x"], True)], "request_id long, entity string, claims array<string>, eligible boolean")
+    stored = spark.createDataFrame([("b", "x")], "entity string, claim string")
+    taken = _taken(asked, asked, stored)
+    assert [tuple(r) for r in taken.collect()] == [(1, ["x"])]
+    assert "Broadcast" not in taken._jdf.queryExecution().executedPlan().toString()
