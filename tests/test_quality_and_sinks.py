@@ -157,3 +157,17 @@ def test_results_publish_as_json(spark):
     folder = publish(spark, {"outcomes": df}, os.path.join(tempfile.mkdtemp(prefix="json-", dir="/tmp"), "out"), fmt="json")
     back = read_published(spark, folder, "outcomes", fmt="json")
     assert sorted((r["room_id"], r["outcome"]) for r in back.collect()) == [(1, "a"), (2, None)]
+
+
+def test_audit_deals_keys_of_large_tables_over_all_partitions(spark):
+    tb = tables(
+        spark, employees=[{"employee_id": 1}, {"employee_id": 1}], bookings=[{"booking_id": 5, "employee_id": 2}, {"booking_id": 6}],
+        room_access_log=[{"access_log_id": 7, "booking_id": 5}, {"access_log_id": 8, "booking_id": 9}],
+    )
+    found = quality.audit_constraints(tb)
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("bookings", "fk:employee_id", "5"), ("employees", "pk", "1"), ("room_access_log", "fk:booking_id", "8"),
+    ]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    for key in ("employee_id", "booking_id", "access_log_id", "log_id"):
+        assert any(f"hashpartitioning({key}#" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines()), key
