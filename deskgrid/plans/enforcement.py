@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from deskgrid.operators.claims import first_come
-from deskgrid.plans.quality import CHECKS, FOREIGN_KEYS, LENGTHS, UNIQUE, broken_rules, values_text
+from deskgrid.plans.quality import CHECKS, FOREIGN_KEYS, LARGE, LENGTHS, UNIQUE, broken_rules, dealt, values_text
 from deskgrid.session import fresh_folder
 from deskgrid.sources.schemas import PRIMARY_KEYS
 from deskgrid.sources.tables import Tables, load_tables, read_requests
@@ -63,6 +63,8 @@ def _with_broken_rules(rows: DataFrame, table: str, store: Store) -> DataFrame:
     for child, column, parent, key in PARENTS:
         if child == table:
             known = store.loaded(parent).select(F.col(key).alias(column), F.lit(True).alias(f"known {column}"))
+            if parent in LARGE:
+                known, rows = dealt(known, parent, column).hint("shuffle_hash"), dealt(rows, table, column)
             rows = rows.join(known, column, "left")
             orphan = F.col(column).isNotNull() & F.col(f"known {column}").isNull()
             rules.append(F.array(F.when(orphan, f"fk:{column}")))
@@ -80,10 +82,11 @@ def enforce_table(rows: DataFrame, table: str, store: Store) -> DataFrame:
     names = {"key": "pk"} | {column: f"unique:{column}" for column in UNIQUE_VALUES.get(table, [])}
     turn = F.struct(*KEYS[table], F.xxhash64(*rows.columns).alias("row")).alias("turn")
     key = F.struct(*KEYS[table]).alias("key")
-    examined = _with_broken_rules(rows, table, store).select("*", turn, key)
+    examined = dealt(_with_broken_rules(rows, table, store).select("*", turn, key), table, "key")
     contested = []
     for value in names:
-        shared = rows.select("*", turn, key).where(F.col(value).isNotNull()).groupBy(value)
+        valued = rows.select("*", turn, key).where(F.col(value).isNotNull()).select(value, "turn")
+        shared = dealt(valued, table, value).groupBy(value)
         twice = shared.agg((F.min("turn") != F.max("turn")).alias("twice")).where("twice").select(value)
         contested.append(examined.join(twice, value, "left_semi").where(F.size("rules") == 0).select("turn", *names))
     holders = first_come(reduce(DataFrame.unionByName, contested).distinct(), "turn", list(names))
@@ -93,7 +96,7 @@ def enforce_table(rows: DataFrame, table: str, store: Store) -> DataFrame:
         examined = examined.join(holder, value, "left")
         rules.append(F.array(F.when(F.col("turn") > F.col(f"holder of {value}"), rule)))
     judged = examined.select(*rows.columns, F.array_distinct(F.array_compact(F.concat(*rules))).alias("rules"))
-    return judged.distinct().withColumn("refused", F.size("rules") > 0)
+    return dealt(judged, table, *KEYS[table]).distinct().withColumn("refused", F.size("rules") > 0)
 
 
 def enforce_constraints(tables: Tables, credentials: DataFrame, folder: str | None = None) -> Store:

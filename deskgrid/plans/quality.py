@@ -46,7 +46,7 @@ FOREIGN_KEYS = [
 ]
 
 # Tables that grow with the staff or with use.
-LARGE = ("employees", "assignments", "bookings", "booking_approvals", "room_access_log", "system_logs")
+LARGE = ("employees", "assignments", "bookings", "booking_approvals", "room_access_log", "system_logs", "user_credentials")
 
 # Longest text allowed per column, in characters.
 LENGTHS: dict[str, dict[str, int]] = {
@@ -82,7 +82,7 @@ def _violations(df: DataFrame, table: str, rule: str) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(table).alias("key"))
 
 
-def _dealt(df: DataFrame, table: str, *key: str) -> DataFrame:
+def dealt(df: DataFrame, table: str, *key: str) -> DataFrame:
     """``df``, rows of ``table``, dealt by ``key`` over all shuffle partitions if the table may be large.
 
     Ids compress so well that partitions merged by their size, as Spark does
@@ -98,7 +98,7 @@ def audit_constraints(tables: Tables) -> DataFrame:
     t = dict(tables.items())
     found: list[DataFrame] = []
     for table, key in PRIMARY_KEYS.items():
-        dup = _dealt(t[table].select(*key), table, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        dup = dealt(t[table].select(*key), table, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         found.append(_violations(dup, table, "pk"))
     for table, columns in UNIQUE.items():
         for col in columns:
@@ -110,11 +110,11 @@ def audit_constraints(tables: Tables) -> DataFrame:
     for table in sorted(set(CHECKS) | set(LENGTHS)):
         found.append(_row_rules(t[table], table))
     for child, col, parent, pkey in FOREIGN_KEYS:
-        parents = _dealt(t[parent].select(F.col(pkey).alias(col)), parent, col)
+        parents = dealt(t[parent].select(F.col(pkey).alias(col)), parent, col)
         children = t[child].where(F.col(col).isNotNull()).select(*{*PRIMARY_KEYS[child], col})
         if parent in LARGE:
             # Only the parents of a partition are held; children stream past, however many share one.
-            parents, children = parents.hint("shuffle_hash"), _dealt(children, child, col)
+            parents, children = parents.hint("shuffle_hash"), dealt(children, child, col)
         orphans = children.join(parents, col, "left_anti")
         found.append(_violations(orphans, child, f"fk:{col}"))
     return reduce(DataFrame.unionByName, found).distinct()

@@ -10,7 +10,7 @@ import pytest
 from builders import tables
 from conftest import data_root
 from deskgrid.operators.claims import first_come
-from deskgrid.plans.enforcement import KEYS, enforce_constraints, refused_rows
+from deskgrid.plans.enforcement import KEYS, Store, enforce_constraints, enforce_table, refused_rows
 from deskgrid.plans.quality import audit_constraints
 from deskgrid.sources.schemas import REQUEST_SCHEMAS
 from deskgrid.sources.tables import load_tables, read_requests, tables_from
@@ -121,3 +121,11 @@ def test_first_come_takes_rows_in_turn(spark):
                 t |= {v} - {None}
     got = first_come(spark.createDataFrame(rows, "n long, x string, y string"), "n", ["x", "y"])
     assert {r.n for r in got.collect()} == want and len(want) > 1
+
+
+def test_large_tables_are_judged_in_all_partitions(spark):
+    logs = tables(spark, system_logs=[{"log_id": 1, "action": "a"}, {"log_id": 1, "action": "a"}, {"log_id": 2, "action": "b" * 101}]).system_logs
+    judged = enforce_table(logs, "system_logs", Store(spark, "unused", {}))
+    assert sorted((r["log_id"], r["refused"]) for r in judged.collect()) == [(1, False), (2, True)]
+    exchanges = [line for line in judged._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges)
